@@ -1,0 +1,6 @@
+-- Sales per site over [:start, :end) for one movement type.
+SELECT site_id, COUNT(*) AS movement_count, -SUM(quantity) AS quantity_sold,
+       -SUM(gross_amount) AS gross_revenue
+FROM stock_movement
+WHERE movement_type = :movement_type AND moved_at >= :start AND moved_at < :end
+GROUP BY site_id

@@ -54,46 +54,62 @@ def chosen_links_per_day(hierarchy_link: DataFrame, days: DataFrame, hierarchy_i
     return pick_one_link(valid, ["day", "child_id"])
 
 
-def _walk(edges: DataFrame, keys: list[str], max_steps: int | None = None) -> DataFrame:
+# Hops walked in one plan before checking for deeper paths: a well-formed tree
+# has levels 1..8, so seven hops reach the root from any article.
+BOUNDED_HOPS = 8
+
+
+def _extend(frontier: DataFrame, up: DataFrame, keys: list[str], n: int) -> DataFrame:
+    cond = frontier.ancestor_id == up._via
+    for k in keys:
+        cond = cond & (frontier[k] == up[k])
+    return frontier.join(up, cond).select(
+        *[frontier[k] for k in keys], "descendant_id",
+        F.col("_next").alias("ancestor_id"), F.lit(n).alias("distance"),
+    )
+
+
+def _walk(edges: DataFrame, keys: list[str]) -> DataFrame:
     """Transitive closure of ``edges`` (``keys``, child_id, parent_id) with shortest distances.
 
-    Semi-naive iteration: only pairs first found in the previous step are
-    extended.  Each step is checkpointed to the shared checkpoint folder so the
-    plan stays short; the loop ends when a step finds nothing new, so cycles
-    end too.
+    The first ``BOUNDED_HOPS`` hops are chained self-joins in one plan, which
+    covers every well-formed path; one cheap action checks whether any path
+    goes further.  Only then (faulty levels or a cycle) does a semi-naive loop
+    extend the pairs first found in the previous step until a step finds
+    nothing new, cutting lineage with ``checkpoint()`` to the shared folder.
     """
-    checkpoint_root(edges.sparkSession)
-    step = edges.where(F.col("parent_id").isNotNull()).select(
-        *keys,
-        F.col("child_id").alias("descendant_id"),
-        F.col("parent_id").alias("ancestor_id"),
-        F.lit(1).alias("distance"),
-    ).distinct()
-    closure = step.checkpoint()
-    frontier = closure
     up = edges.where(F.col("parent_id").isNotNull()).select(
         *keys, F.col("child_id").alias("_via"), F.col("parent_id").alias("_next")
     )
-    n = 1
-    while max_steps is None or n < max_steps:
+    frontier = up.select(*keys, F.col("_via").alias("descendant_id"),
+                         F.col("_next").alias("ancestor_id"), F.lit(1).alias("distance"))
+    hops = [frontier]
+    for n in range(2, BOUNDED_HOPS + 1):
+        frontier = _extend(frontier, up, keys, n)
+        hops.append(frontier)
+    pair = [*keys, "descendant_id", "ancestor_id"]
+    closure = hops[0]
+    for h in hops[1:]:
+        closure = closure.unionByName(h)
+    closure = closure.groupBy(*pair).agg(F.min("distance").alias("distance"))
+    if frontier.isEmpty():
+        return closure
+    checkpoint_root(edges.sparkSession)
+    closure = closure.checkpoint()
+    frontier = frontier.checkpoint()
+    n = BOUNDED_HOPS
+    while True:
         n += 1
-        cond = frontier.ancestor_id == up._via
-        for k in keys:
-            cond = cond & (frontier[k] == up[k])
-        extended = frontier.join(up, cond).select(
-            *[frontier[k] for k in keys], "descendant_id",
-            F.col("_next").alias("ancestor_id"), F.lit(n).alias("distance"),
-        )
         new = (
-            extended.join(closure, [*keys, "descendant_id", "ancestor_id"], "left_anti")
-            .dropDuplicates([*keys, "descendant_id", "ancestor_id"])
+            _extend(frontier, up, keys, n)
+            .join(closure, pair, "left_anti")
+            .dropDuplicates(pair)
             .checkpoint()
         )
         if new.isEmpty():
-            break
+            return closure
         closure = closure.unionByName(new).checkpoint()
         frontier = new
-    return closure
 
 
 def hierarchy_closure(hierarchy_link: DataFrame, as_of, hierarchy_id: int = 1) -> DataFrame:

@@ -36,6 +36,14 @@ RUN_SUMMARY_COLUMNS = ["query_name", "output_path", "row_count", "duration_min",
 MANIFEST_FILE = "_manifest.json"
 
 
+def error_message(exc: BaseException) -> str:
+    """First non-blank line of an error, bounded in length, for the summary."""
+    for line in str(exc).splitlines():
+        if line.strip():
+            return line.strip()[:2000]
+    return type(exc).__name__
+
+
 def _published(out_dir: str, name: str) -> dict | None:
     path = os.path.join(out_dir, name, MANIFEST_FILE)
     if not os.path.exists(path):
@@ -76,7 +84,7 @@ def extract_one(spark: SparkSession, name: str, text: str, out_dir: str, run_id:
     except Exception as exc:
         shutil.rmtree(staging, ignore_errors=True)
         minutes = (time.monotonic() - started) / 60.0
-        return (name, "failed", 0, None, str(exc).splitlines()[0][:2000] if str(exc) else repr(exc), minutes)
+        return (name, "failed", 0, None, error_message(exc), minutes)
     finally:
         spark.removeTag(f"gondola-extract-{name}")
 

@@ -491,7 +491,7 @@ def parameterized_extract(spark: SparkSession, base_dir: str) -> DataFrame:
         n = export.write_counted(df, lambda d: d.write.option("ignoreNullFields", "false").json(out))
         row = (name, "ok", n, out, None)
     except Exception as exc:
-        row = (name, "failed", 0, None, str(exc).splitlines()[0])
+        row = (name, "failed", 0, None, batch.error_message(exc))
     return spark.createDataFrame([row], "query_name string, status string, row_count bigint, "
                                         "output_path string, error string")
 

@@ -73,43 +73,46 @@ def _walk(edges: DataFrame, keys: list[str]) -> DataFrame:
     """Transitive closure of ``edges`` (``keys``, child_id, parent_id) with shortest distances.
 
     The first ``BOUNDED_HOPS`` hops are chained self-joins in one plan, which
-    covers every well-formed path; one cheap action checks whether any path
-    goes further.  Only then (faulty levels or a cycle) does a semi-naive loop
-    extend the pairs first found in the previous step until a step finds
-    nothing new, cutting lineage with ``checkpoint()`` to the shared folder.
+    covers every well-formed path, plus one more hop whose rows reveal
+    whether any path goes further.  The result is checkpointed once to the
+    shared folder: it is catalogue-sized and read by several later joins.
+    Only when a deeper path exists (faulty levels or a cycle) does a
+    semi-naive loop extend the pairs first found in the previous step until a
+    step finds nothing new.
     """
+    checkpoint_root(edges.sparkSession)
     up = edges.where(F.col("parent_id").isNotNull()).select(
         *keys, F.col("child_id").alias("_via"), F.col("parent_id").alias("_next")
     )
     frontier = up.select(*keys, F.col("_via").alias("descendant_id"),
                          F.col("_next").alias("ancestor_id"), F.lit(1).alias("distance"))
     hops = [frontier]
-    for n in range(2, BOUNDED_HOPS + 1):
+    for n in range(2, BOUNDED_HOPS + 2):
         frontier = _extend(frontier, up, keys, n)
         hops.append(frontier)
     pair = [*keys, "descendant_id", "ancestor_id"]
-    closure = hops[0]
+    walked = hops[0]
     for h in hops[1:]:
-        closure = closure.unionByName(h)
-    closure = closure.groupBy(*pair).agg(F.min("distance").alias("distance"))
+        walked = walked.unionByName(h)
+    walked = walked.checkpoint()
+    closure = walked.where(F.col("distance") <= BOUNDED_HOPS).groupBy(*pair).agg(
+        F.min("distance").alias("distance"))
+    frontier = walked.where(F.col("distance") == BOUNDED_HOPS + 1)
     if frontier.isEmpty():
         return closure
-    checkpoint_root(edges.sparkSession)
     closure = closure.checkpoint()
-    frontier = frontier.checkpoint()
     n = BOUNDED_HOPS
-    while True:
+    new = frontier.join(closure, pair, "left_anti").dropDuplicates(pair).checkpoint()
+    while not new.isEmpty():
+        closure = closure.unionByName(new).checkpoint()
         n += 1
         new = (
-            _extend(frontier, up, keys, n)
+            _extend(new, up, keys, n + 1)
             .join(closure, pair, "left_anti")
             .dropDuplicates(pair)
             .checkpoint()
         )
-        if new.isEmpty():
-            return closure
-        closure = closure.unionByName(new).checkpoint()
-        frontier = new
+    return closure
 
 
 def hierarchy_closure(hierarchy_link: DataFrame, as_of, hierarchy_id: int = 1) -> DataFrame:
@@ -147,16 +150,16 @@ def ancestor_at_level(hierarchy_link: DataFrame, as_of, hierarchy_id: int = 1) -
     Levels skipped by the path, or above a break in it, give no row.  Should a
     faulty path pass two nodes of one level, the nearest one is kept.
     """
-    links = chosen_links(hierarchy_link, as_of, hierarchy_id)
+    links = chosen_links(hierarchy_link, as_of, hierarchy_id).checkpoint()
     closure = _walk(links, [])
-    return _levels_from_closure(closure, links, [])
+    return _levels_from_closure(closure, links, []).checkpoint()
 
 
 def ancestor_at_level_per_day(hierarchy_link: DataFrame, days: DataFrame, hierarchy_id: int = 1) -> DataFrame:
     """:func:`ancestor_at_level` for every day of ``days``: ``(day, article_id, level, node_id)``."""
-    links = chosen_links_per_day(hierarchy_link, days, hierarchy_id)
+    links = chosen_links_per_day(hierarchy_link, days, hierarchy_id).checkpoint()
     closure = _walk(links, ["day"])
-    return _levels_from_closure(closure, links, ["day"])
+    return _levels_from_closure(closure, links, ["day"]).checkpoint()
 
 
 def hierarchy_level_check(hierarchy_link: DataFrame, as_of, hierarchy_id: int = 1) -> DataFrame:

@@ -83,6 +83,22 @@ def sales_margin_report(t: Tables, start, end, node_ids, as_of, movement_type: i
     return _enrich(grouped, t, ancestors, as_of, lang).select(*SALES_REPORT_COLUMNS)
 
 
+def sales_margin_from_partials(t: Tables, per_unit: DataFrame, node_ids, as_of, level: int = 4,
+                               attr_class: str = "CNUF", lang: str = "FR") -> DataFrame:
+    """The sales report from plain partial sums per (site, unit) kept elsewhere (e.g. by a stream).
+
+    ``per_unit`` holds ``site_id, unit_id, _qty, _gross, _tax, _net, _cost,
+    _margin``; the subtree filter, supplier fan-out and enrichment are those of
+    :func:`sales_margin_report`, so both give the same rows for the same movements.
+    """
+    ancestors = ancestor_at_level(t.hierarchy_link, as_of)
+    arts = articles_under(ancestors, level, node_ids)
+    units = t.article_unit.select("unit_id", "article_id").join(arts, "article_id", "left_semi").select("unit_id")
+    kept = per_unit.join(units, "unit_id", "left_semi")
+    grouped = final_sales(_attach_supplier(kept, t, as_of, attr_class), GROUP_KEYS)
+    return _enrich(grouped, t, ancestors, as_of, lang).select(*SALES_REPORT_COLUMNS)
+
+
 def sales_margin_closing_periods(t: Tables, periods, node_ids, as_of, movement_type: int = 150,
                                  level: int = 4, attr_class: str = "CNUF", lang: str = "FR") -> DataFrame:
     """The sales report for several (possibly overlapping) periods, labelled, in one plan.

@@ -75,11 +75,27 @@ def _check_scalar(name: str, kind: str, value) -> None:
         raise TypeError(f"parameter {name!r} expects {kind}, got {value!r}")
 
 
+def _literal(kind: str, value):
+    """A typed SQL literal column for a validated value; text is never parsed as SQL."""
+    if kind == "bigint":
+        return F.expr(f"{int(value)}L")
+    if kind == "int":
+        return F.expr(f"{int(value)}")
+    if kind == "timestamp":
+        return F.expr(f"TIMESTAMP_NTZ '{value:%Y-%m-%d %H:%M:%S.%f}'")
+    if kind == "date":
+        return F.expr(f"DATE '{value.isoformat()}'")
+    if kind == "decimal":
+        return F.expr(f"{decimal.Decimal(value)}BD")
+    return F.lit(value)
+
+
 def check_args(types: dict[str, str], values: dict) -> dict:
     """Validate every declared marker has a value of its kind; return typed literal columns.
 
     Fails before anything runs on a missing marker value, an undeclared value
-    or a value of the wrong kind.
+    or a value of the wrong kind.  Lists become array literals without
+    repeats, so membership tests never repeat rows.
     """
     missing = sorted(set(types) - set(values))
     if missing:
@@ -99,12 +115,12 @@ def check_args(types: dict[str, str], values: dict) -> dict:
             for v in value:
                 _check_scalar(name, inner, v)
             items = list(dict.fromkeys(value))
-            bound[name] = F.array(*[F.lit(v) for v in items]).cast(PARAMETER_TYPES[kind]) if items \
-                else F.array().cast(PARAMETER_TYPES[kind])
+            if not items:
+                raise TypeError(f"parameter {name!r} is an empty list")
+            bound[name] = F.array(*[_literal(inner, v) for v in items])
         else:
             _check_scalar(name, kind, value)
-            lit = F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")) if kind == "timestamp" else F.lit(value)
-            bound[name] = lit.cast(PARAMETER_TYPES[kind])
+            bound[name] = _literal(kind, value)
     return bound
 
 

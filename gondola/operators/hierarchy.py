@@ -12,6 +12,8 @@ is a handful of distributed self-joins whose lineage is cut with
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -144,15 +146,37 @@ def _levels_from_closure(closure: DataFrame, links: DataFrame, keys: list[str])
     )
 
 
+# Materialised ancestor tables of this process, by input files and run day:
+# every report of a run resolves the same tree on the same day, so the walk
+# is done (and written to the shared checkpoint folder) once per run.
+_ANCESTORS: dict[tuple, DataFrame] = {}
+
+
+def _input_key(df: DataFrame) -> tuple:
+    files = []
+    for uri in sorted(df.inputFiles()):
+        path = uri[len("file:"):] if uri.startswith("file:") else uri
+        try:
+            st = os.stat(path)
+            files.append((uri, st.st_size, st.st_mtime_ns))
+        except OSError:
+            files.append((uri,))
+    return (df.semanticHash(), tuple(files))
+
+
 def ancestor_at_level(hierarchy_link: DataFrame, as_of, hierarchy_id: int = 1) -> DataFrame:
     """For each article, its node at each level 2..7 on the run day: ``(article_id, level, node_id)``.
 
     Levels skipped by the path, or above a break in it, give no row.  Should a
     faulty path pass two nodes of one level, the nearest one is kept.
     """
-    links = chosen_links(hierarchy_link, as_of, hierarchy_id).checkpoint()
-    closure = _walk(links, [])
-    return _levels_from_closure(closure, links, []).checkpoint()
+    spark = hierarchy_link.sparkSession
+    key = (id(spark), _input_key(hierarchy_link), str(as_of), hierarchy_id)
+    if key not in _ANCESTORS:
+        links = chosen_links(hierarchy_link, as_of, hierarchy_id).checkpoint()
+        closure = _walk(links, [])
+        _ANCESTORS[key] = _levels_from_closure(closure, links, []).checkpoint()
+    return _ANCESTORS[key]
 
 
 def ancestor_at_level_per_day(hierarchy_link: DataFrame, days: DataFrame, hierarchy_id: int = 1) -> DataFrame:

@@ -1,10 +1,10 @@
 """Incremental refresh of a stored daily sales table per site and unit.
 
-State: the table (partitioned by ``sale_day``) and a mark file holding the
+State: the table (partitioned by month of ``sale_day``) and a mark file holding the
 greatest ``loaded_at`` already processed.  A run reads only movements loaded
 after the mark, finds the (site, day) pairs they touch, recomputes those
 pairs from every stored movement of the day, replaces them in the touched
-day partitions, and only then advances the mark.  A stopped run leaves the
+month partitions, and only then advances the mark.  A stopped run leaves the
 old mark, so rerunning it recomputes the same pairs and yields the same
 table; a run with nothing new changes nothing.
 """
@@ -24,7 +24,8 @@ from gondola.session import checkpoint_root
 from gondola.streaming.tables import read_table
 
 UNIT_DAILY_SCHEMA = (
-    "site_id bigint, unit_id bigint, quantity_sold decimal(38,3), gross_revenue decimal(38,4), sale_day date"
+    "site_id bigint, unit_id bigint, sale_day date, quantity_sold decimal(38,3), gross_revenue decimal(38,4), "
+    "sale_month date"
 )
 MARK_FILE = "_loaded_mark.json"
 
@@ -64,7 +65,8 @@ def refresh_unit_daily_sales(stock_movement: DataFrame, table_dir: str, movement
             .groupBy("site_id", "unit_id", "sale_day")
             .agg(neg_sum("quantity", QTY).alias("quantity_sold"),
                  neg_sum("gross_amount", MONEY).alias("gross_revenue"))
-            .select("site_id", "unit_id", "quantity_sold", "gross_revenue", "sale_day")
+            .withColumn("sale_month", F.trunc("sale_day", "month"))
+            .select("site_id", "unit_id", "sale_day", "quantity_sold", "gross_revenue", "sale_month")
         )
         os.makedirs(table_dir, exist_ok=True)
         _replace_pairs(recomputed, touched, table_dir)
@@ -74,11 +76,12 @@ def refresh_unit_daily_sales(stock_movement: DataFrame, table_dir: str, movement
 
 
 def _replace_pairs(recomputed: DataFrame, touched: DataFrame, table_dir: str) -> None:
-    """Rewrite the touched day partitions with the touched (site, day) pairs replaced whole."""
+    """Rewrite the touched month partitions with the touched (site, day) pairs replaced whole."""
     spark = recomputed.sparkSession
     checkpoint_root(spark)
     current = read_table(spark, table_dir, UNIT_DAILY_SCHEMA)
-    days = touched.select("sale_day").distinct()
-    kept = current.join(days, "sale_day", "left_semi").join(touched, ["site_id", "sale_day"], "left_anti")
+    months = touched.select(F.trunc("sale_day", "month").alias("sale_month")).distinct()
+    kept = current.join(months, "sale_month", "left_semi").join(touched, ["site_id", "sale_day"], "left_anti")
     fresh = kept.unionByName(recomputed.select(*current.columns)).checkpoint()
-    fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("sale_day").parquet(table_dir)
+    (fresh.repartition("sale_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("sale_month").parquet(table_dir))

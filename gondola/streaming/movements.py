@@ -24,7 +24,7 @@ MOVEMENT_SCHEMA = (
 )
 DAILY_SCHEMA = (
     "site_id bigint, sale_day date, movement_count bigint, quantity_sold decimal(38,3), "
-    "gross_revenue decimal(38,4)"
+    "gross_revenue decimal(38,4), sale_month date"
 )
 PARTIAL_SCHEMA = (
     "period_key string, site_id bigint, unit_id bigint, _qty decimal(38,3), _gross decimal(38,4), "
@@ -81,11 +81,16 @@ def daily_sales_updates(stream: DataFrame, movement_type: int = 150) -> DataFram
 
 
 def maintain_daily_sales(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Keep a day-partitioned daily sales table current; late rows restate their own day."""
+    """Keep a month-partitioned daily sales table current; late rows restate their own day."""
     _use_rocksdb(stream.sparkSession)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_day_partitions(batch, table_dir, ["site_id", "sale_day"], "sale_day")
+        # The batch is read three times by the upsert; keep it rather than re-run the stateful step.
+        monthly = batch.withColumn("sale_month", F.trunc("sale_day", "month")).persist()
+        try:
+            upsert_day_partitions(monthly, table_dir, ["site_id", "sale_day"], "sale_month")
+        finally:
+            monthly.unpersist()
 
     return (
         daily_sales_updates(stream)
@@ -119,7 +124,11 @@ def maintain_period_partials(stream: DataFrame, table_dir: str, checkpoint_dir:
     _use_rocksdb(stream.sparkSession)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_day_partitions(batch, table_dir, ["period_key", "site_id", "unit_id"], "period_key")
+        kept = batch.persist()
+        try:
+            upsert_day_partitions(kept, table_dir, ["period_key", "site_id", "unit_id"], "period_key")
+        finally:
+            kept.unpersist()
 
     return (
         period_partials(stream, start, end)

@@ -1,7 +1,8 @@
-"""Upserts into Parquet tables partitioned by day.
+"""Upserts into Parquet tables partitioned by a coarse key (such as the month).
 
 A micro-batch (or an incremental run) brings the complete new rows of the
-keys it changed.  Only the day partitions it touches are rewritten, using
+keys it changed.  Only the partitions it touches are rewritten, one file per
+partition, using
 dynamic partition overwrite: the touched partitions' other rows are kept,
 the changed keys are replaced.  The new partition contents are checkpointed
 before the overwrite, since they are computed partly from the partitions
@@ -29,7 +30,10 @@ def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def upsert_day_partitions(updates: DataFrame, path: str, keys: list[str], day_col: str) -> None:
-    """Replace the rows of ``keys`` present in ``updates`` within the touched ``day_col`` partitions."""
+    """Replace the rows of ``keys`` present in ``updates`` within the touched ``day_col`` partitions.
+
+    ``day_col`` is the partition column; it must be determined by ``keys``.
+    """
     spark = updates.sparkSession
     checkpoint_root(spark)
     current = read_table(spark, path, updates.schema)
@@ -40,7 +44,7 @@ def upsert_day_partitions(updates: DataFrame, path: str, keys: list[str], day_co
     )
     fresh = kept.unionByName(updates.select(*current.columns)).checkpoint()
     (
-        fresh.write.mode("overwrite")
+        fresh.repartition(day_col).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col)
         .parquet(path)

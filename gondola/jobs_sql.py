@@ -330,7 +330,12 @@ LEFT JOIN names n ON n.vendor_code = c.vendor_code
 _SECTIONS = ", ".join(f"'{c}'" for c in jobs.SALES_SECTION_CODES)
 _FAMILIES = ", ".join(f"'{c}'" for c in jobs.RECEIPT_FAMILY_CODES)
 
-SALES_MARGIN_SQL = f"""WITH RECURSIVE {_TREE},
+def _sales_margin_sql(periods: list[tuple[str, str]], labelled: bool) -> str:
+    """The sales report over each ``[start, end)`` period, optionally with the period in front."""
+    values = ", ".join(f"({_ts(s)}, {_ts(e)})" for s, e in periods)
+    period_cols = "g.period_start, g.period_end, " if labelled else ""
+    return f"""WITH RECURSIVE {_TREE},
+periods AS (SELECT * FROM (VALUES {values}) v(period_start, period_end)),
 nodes AS (SELECT DISTINCT child_id FROM hierarchy_link WHERE hierarchy_id = 1 AND child_level = {jobs.SALES_LEVEL}
           AND child_code IN ({_SECTIONS})),
 chosen AS (SELECT DISTINCT article_id FROM ancestors WHERE level = {jobs.SALES_LEVEL} AND node_id IN (SELECT child_id FROM nodes)),
@@ -343,7 +348,7 @@ bc AS (SELECT unit_id, barcode FROM (
          WHEN {_DAY} > CAST(valid_to AS DATE) THEN {_DAY} - CAST(valid_to AS DATE) ELSE 0 END,
     valid_from DESC, barcode) AS rn FROM barcode) WHERE rn = 1),
 g AS (
-  SELECT m.site_id, a.article_code, a.article_id, a.stat_code, m.unit_id, t.attr_value,
+  SELECT p.period_start, p.period_end, m.site_id, a.article_code, a.article_id, a.stat_code, m.unit_id, t.attr_value,
          CAST(-SUM(m.quantity) AS DECIMAL(38,3)) AS quantity_sold,
          CAST(-SUM(m.gross_amount) AS DECIMAL(38,4)) AS gross_revenue,
          CAST(-SUM(m.tax_amount) AS DECIMAL(38,4)) AS tax_value,
@@ -351,14 +356,14 @@ g AS (
          CAST(-SUM(m.cost_amount) AS DECIMAL(38,4)) AS cost_value,
          CAST(-SUM(COALESCE(m.gross_amount, 0) - COALESCE(m.tax_amount, 0) - COALESCE(m.cost_amount, 0)) AS DECIMAL(38,4)) AS net_margin
   FROM stock_movement m
+  JOIN periods p ON m.moved_at >= p.period_start AND m.moved_at < p.period_end
   JOIN article_unit u ON u.unit_id = m.unit_id
   JOIN article a ON a.article_id = u.article_id
   JOIN article_attribute t ON t.article_id = a.article_id AND t.attr_class = 'CNUF'
    AND CAST(t.valid_from AS DATE) <= {_DAY} AND CAST(t.valid_to AS DATE) >= {_DAY}
-  WHERE m.movement_type = 150 AND m.moved_at >= {_SALES_START} AND m.moved_at < {_SALES_END}
-    AND a.article_id IN (SELECT article_id FROM chosen)
-  GROUP BY m.site_id, a.article_code, a.article_id, a.stat_code, m.unit_id, t.attr_value)
-SELECT g.site_id, g.article_code, fr.label AS article_label, g.stat_code, bc.barcode,
+  WHERE m.movement_type = 150 AND a.article_id IN (SELECT article_id FROM chosen)
+  GROUP BY p.period_start, p.period_end, m.site_id, a.article_code, a.article_id, a.stat_code, m.unit_id, t.attr_value)
+SELECT {period_cols}g.site_id, g.article_code, fr.label AS article_label, g.stat_code, bc.barcode,
        {", ".join(f"f.level{n}_code, f.level{n}_label" for n in range(2, 8))},
        g.attr_value AS vendor_code, n.vendor_name,
        g.quantity_sold, g.gross_revenue, g.tax_value, g.net_revenue, g.cost_value, g.net_margin
@@ -366,6 +371,10 @@ FROM g LEFT JOIN fr ON fr.object_id = g.article_id LEFT JOIN flat f ON f.article
 LEFT JOIN bc ON bc.unit_id = g.unit_id LEFT JOIN names n ON n.vendor_code = g.attr_value
 """
 
+
+SALES_MARGIN_SQL = _sales_margin_sql([jobs.SALES_PERIOD], labelled=False)
+SALES_MARGIN_CLOSING_PERIODS_SQL = _sales_margin_sql(jobs.CLOSING_PERIODS, labelled=True)
+
 _RECEIPTS_BODY = f"""WITH RECURSIVE {_TREE},
 nodes AS (SELECT DISTINCT child_id FROM hierarchy_link WHERE hierarchy_id = 1 AND child_level = {jobs.RECEIPT_LEVEL}
           AND child_code IN ({_FAMILIES})),
@@ -412,3 +421,14 @@ SELECT g.site_id, g.section_id, c.node_code AS section_code, fr.label AS section
        g.quantity_sold, g.gross_revenue, g.tax_value, g.net_revenue, g.cost_value, g.net_margin
 FROM g LEFT JOIN codes c ON c.node_id = g.section_id LEFT JOIN fr ON fr.object_id = g.section_id
 """
+
+HIERARCHY_PLACEMENT_ISSUES_SQL = f"""WITH RECURSIVE {_TREE},
+parents AS (SELECT child_id AS article_id, COUNT(*) AS n FROM hierarchy_link
+            WHERE hierarchy_id = 1 AND {_VALID_ON_DAY} GROUP BY child_id),
+found AS (SELECT article_id, COUNT(DISTINCT level) AS n FROM ancestors GROUP BY article_id)
+SELECT a.article_id, COALESCE(p.n, 0)::BIGINT AS parent_count, COALESCE(f.n, 0)::INT AS levels_found,
+       CASE WHEN COALESCE(p.n, 0) = 0 THEN 'orphan' WHEN p.n > 1 THEN 'ambiguous' ELSE 'incomplete' END AS issue
+FROM (SELECT DISTINCT article_id FROM article) a
+LEFT JOIN parents p ON p.article_id = a.article_id LEFT JOIN found f ON f.article_id = a.article_id
+WHERE COALESCE(p.n, 0) <> 1 OR COALESCE(f.n, 0) < 6
+"""

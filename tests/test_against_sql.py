@@ -57,6 +57,8 @@ CASES = [
     (jobs.goods_receipts_report, sql.GOODS_RECEIPTS_SQL),
     (jobs.goods_receipts_all_sites, sql.GOODS_RECEIPTS_ALL_SITES_SQL),
     (jobs.sales_margin_by_section, sql.SALES_BY_SECTION_SQL),
+    (jobs.hierarchy_integrity_audit, sql.HIERARCHY_PLACEMENT_ISSUES_SQL),
+    (jobs.sales_margin_closing_periods, sql.SALES_MARGIN_CLOSING_PERIODS_SQL),
 ]
 
 

@@ -432,3 +432,38 @@ FROM (SELECT DISTINCT article_id FROM article) a
 LEFT JOIN parents p ON p.article_id = a.article_id LEFT JOIN found f ON f.article_id = a.article_id
 WHERE COALESCE(p.n, 0) <> 1 OR COALESCE(f.n, 0) < 6
 """
+
+# Hierarchy and supplier resolved on each movement's own day.
+SALES_POINT_IN_TIME_SQL = f"""WITH RECURSIVE
+moves AS (SELECT *, CAST(moved_at AS DATE) AS day FROM stock_movement
+          WHERE movement_type = 150 AND moved_at >= {_SALES_START} AND moved_at < {_SALES_END}),
+days AS (SELECT DISTINCT day FROM moves),
+links AS (
+  SELECT day, child_id, child_level, parent_id FROM (
+    SELECT d.day, h.child_id, h.child_level, h.parent_id,
+           row_number() OVER (PARTITION BY d.day, h.child_id ORDER BY h.valid_from DESC, h.parent_id ASC NULLS LAST) AS rn
+    FROM hierarchy_link h JOIN days d
+      ON CAST(h.valid_from AS DATE) <= d.day AND CAST(h.valid_to AS DATE) >= d.day
+    WHERE h.hierarchy_id = 1) WHERE rn = 1),
+walk(day, descendant_id, ancestor_id, distance) AS (
+  SELECT day, child_id, parent_id, 1 FROM links WHERE parent_id IS NOT NULL AND child_level = 8
+  UNION ALL
+  SELECT w.day, w.descendant_id, l.parent_id, w.distance + 1 FROM walk w
+  JOIN links l ON l.day = w.day AND l.child_id = w.ancestor_id
+  WHERE l.parent_id IS NOT NULL AND w.distance < 64),
+sections AS (
+  SELECT day, article_id, section_id FROM (
+    SELECT w.day, w.descendant_id AS article_id, w.ancestor_id AS section_id,
+           row_number() OVER (PARTITION BY w.day, w.descendant_id ORDER BY w.distance, w.ancestor_id) AS rn
+    FROM walk w JOIN links n ON n.day = w.day AND n.child_id = w.ancestor_id WHERE n.child_level = 4) WHERE rn = 1)
+SELECT m.site_id, s.section_id, t.attr_value AS vendor_code,
+       CAST(-SUM(m.quantity) AS DECIMAL(38,3)) AS quantity_sold,
+       CAST(-SUM(m.gross_amount) AS DECIMAL(38,4)) AS gross_revenue,
+       CAST(-SUM(COALESCE(m.gross_amount, 0) - COALESCE(m.tax_amount, 0) - COALESCE(m.cost_amount, 0)) AS DECIMAL(38,4)) AS net_margin
+FROM moves m
+JOIN article_unit u ON u.unit_id = m.unit_id
+JOIN sections s ON s.day = m.day AND s.article_id = u.article_id
+JOIN article_attribute t ON t.article_id = u.article_id AND t.attr_class = 'CNUF'
+ AND CAST(t.valid_from AS DATE) <= m.day AND CAST(t.valid_to AS DATE) >= m.day
+GROUP BY m.site_id, s.section_id, t.attr_value
+"""

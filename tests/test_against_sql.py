@@ -59,6 +59,7 @@ CASES = [
     (jobs.sales_margin_by_section, sql.SALES_BY_SECTION_SQL),
     (jobs.hierarchy_integrity_audit, sql.HIERARCHY_PLACEMENT_ISSUES_SQL),
     (jobs.sales_margin_closing_periods, sql.SALES_MARGIN_CLOSING_PERIODS_SQL),
+    (jobs.sales_margin_point_in_time, sql.SALES_POINT_IN_TIME_SQL),
 ]
 
 

@@ -6,8 +6,8 @@ lowest ``parent_id``.  Walking chosen links upward gives every ancestor of a
 node or article; levels are the ``child_level`` of each ancestor's own link.
 
 The tree is catalogue-sized (it does not grow with fact volume), so the walk
-is a handful of distributed self-joins whose lineage is cut with
-``checkpoint()`` at every step.
+is a handful of distributed self-joins in one plan, materialised once with
+``checkpoint()`` in the shared checkpoint folder and reused by later joins.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gondola.functions.dates import day_literal, valid_on_day, valid_on_day_col
+from gondola.functions.dates import valid_on_day, valid_on_day_col
 from gondola.session import checkpoint_root
 
 ARTICLE_LEVEL = 8
@@ -227,5 +227,5 @@ def node_code_lookup(hierarchy_link: DataFrame, node_ids: DataFrame, hierarchy_i
 
 __all__ = [
     "chosen_links", "chosen_links_per_day", "hierarchy_closure", "ancestor_at_level",
-    "ancestor_at_level_per_day", "hierarchy_level_check", "node_code_lookup", "day_literal",
+    "ancestor_at_level_per_day", "hierarchy_level_check", "node_code_lookup",
 ]

@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from gondola.functions.charset import decode_utf8_or_latin1
 from gondola.functions.dates import truncate_to_day
 from gondola.functions.values import case_fallback, purchase_value

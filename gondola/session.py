@@ -47,6 +47,8 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     root = checkpoint_root(spark)
     if root.startswith("file:"):
         root = root[len("file:"):]
+    if "://" in root or ":" in root.split("/")[0]:
+        raise ValueError(f"file exports need the checkpoint folder as a shared mounted path, not {root!r}")
     path = os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
     os.makedirs(path, exist_ok=True)
     return path

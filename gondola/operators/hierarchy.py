@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gondola.functions.dates import valid_on_day, valid_on_day_col
+from gondola.functions.dates import valid_days_within, valid_on_day
 from gondola.session import checkpoint_root
 
 ARTICLE_LEVEL = 8
@@ -44,15 +44,19 @@ def pick_one_link(valid: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def chosen_links_per_day(hierarchy_link: DataFrame, days: DataFrame, hierarchy_id: int = 1) -> DataFrame:
+def chosen_links_per_day(hierarchy_link: DataFrame, days: DataFrame, first_day, last_day,
+                         hierarchy_id: int = 1) -> DataFrame:
     """Chosen links for each day of ``days`` (column ``day``): ``(day, child_id, child_level, parent_id)``.
 
-    ``days`` is small (distinct calendar days of a period), and the links are
-    catalogue-sized; their product is filtered to valid rows before ranking.
+    Each link is expanded to the days of ``[first_day, last_day]`` it is valid
+    on, then equi-joined to ``days``: no range join, and the expansion is
+    bounded by the catalogue times the period length.
     """
-    links = hierarchy_link.where(F.col("hierarchy_id") == hierarchy_id)
-    valid = links.join(F.broadcast(days.select("day").distinct()),
-                       valid_on_day_col("valid_from", "valid_to", F.col("day")))
+    links = hierarchy_link.where(F.col("hierarchy_id") == hierarchy_id).select(
+        "child_id", "child_level", "parent_id", "valid_from",
+        F.explode(valid_days_within("valid_from", "valid_to", first_day, last_day)).alias("day"),
+    )
+    valid = links.join(days.select("day").distinct(), "day", "left_semi")
     return pick_one_link(valid, ["day", "child_id"])
 
 
@@ -179,9 +183,10 @@ def ancestor_at_level(hierarchy_link: DataFrame, as_of, hierarchy_id: int = 1) -
     return _ANCESTORS[key]
 
 
-def ancestor_at_level_per_day(hierarchy_link: DataFrame, days: DataFrame, hierarchy_id: int = 1) -> DataFrame:
-    """:func:`ancestor_at_level` for every day of ``days``: ``(day, article_id, level, node_id)``."""
-    links = chosen_links_per_day(hierarchy_link, days, hierarchy_id).checkpoint()
+def ancestor_at_level_per_day(hierarchy_link: DataFrame, days: DataFrame, first_day, last_day,
+                              hierarchy_id: int = 1) -> DataFrame:
+    """:func:`ancestor_at_level` for every day of ``days`` within ``[first_day, last_day]``."""
+    links = chosen_links_per_day(hierarchy_link, days, first_day, last_day, hierarchy_id).checkpoint()
     closure = _walk(links, ["day"])
     return _levels_from_closure(closure, links, ["day"]).checkpoint()
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gondola.functions.dates import day_of, in_period, period_bound, valid_on_day_col
+from gondola.functions.dates import day_of, in_period, period_bound, period_days, valid_days_within
 from gondola.operators.aggregates import (
     MEASURES, MONEY, QTY, final_sales, neg_sum, net_margin_term, net_revenue_term, partial_sales,
 )
@@ -163,23 +163,22 @@ def sales_margin_point_in_time(t: Tables, start, end, movement_type: int = 150,
     """Sales and margin per site, section and supplier, resolved on each movement's own day.
 
     Facts are first reduced to (site, unit, day) partial sums; the hierarchy
-    and the supplier attributes are then resolved once per distinct day of the
-    period (catalogue x days, independent of fact volume) and joined on
-    (article, day).
+    and the supplier attributes are expanded to the period days they are valid
+    on (catalogue x period days, independent of fact volume) and matched to
+    the facts on (article, day) with hash joins -- no range join.
     """
     moves = sales_movements(t.stock_movement, start, end, movement_type).withColumn("day", day_of("moved_at"))
     per_day = partial_sales(moves, ["site_id", "unit_id", "day"])
     days = per_day.select("day").distinct()
-    ancestors = ancestor_at_level_per_day(t.hierarchy_link, days)
+    first_day, last_day = period_days(start, end)
+    ancestors = ancestor_at_level_per_day(t.hierarchy_link, days, first_day, last_day)
     sections = ancestors.where(F.col("level") == level).select(
         "day", "article_id", F.col("node_id").alias("section_id")
     )
-    attrs = t.article_attribute.where(F.col("attr_class") == F.lit(attr_class)).select(
-        "article_id", "attr_value", "valid_from", "valid_to"
+    attrs_per_day = t.article_attribute.where(F.col("attr_class") == F.lit(attr_class)).select(
+        "article_id", F.col("attr_value").alias("vendor_code"),
+        F.explode(valid_days_within("valid_from", "valid_to", first_day, last_day)).alias("day"),
     )
-    attrs_per_day = attrs.join(
-        F.broadcast(days), valid_on_day_col("valid_from", "valid_to", F.col("day"))
-    ).select("day", "article_id", F.col("attr_value").alias("vendor_code"))
     joined = (
         per_day.join(t.article_unit.select("unit_id", "article_id"), "unit_id")
         .join(sections, ["day", "article_id"])

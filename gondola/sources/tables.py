@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 RETAIL_TABLES = (
     "stock_movement",
@@ -20,9 +23,37 @@ RETAIL_TABLES = (
 )
 
 
+# Schemas already inferred in this process, by application, path and the
+# path's modification stamp.  Inferring a Parquet schema runs a Spark job per
+# read; a run reads the same tables in many reports, so later reads pass the
+# known schema instead.  Adding or replacing files changes the stamp.
+_SCHEMAS: dict[tuple, StructType] = {}
+
+
+def _stamp(path: str):
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" in local:
+        return None
+    try:
+        st = os.stat(local)
+    except OSError:
+        return None
+    return (st.st_mtime_ns, st.st_size)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``{base_dir}/{name}.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    stamp = _stamp(path)
+    if stamp is None:
+        return spark.read.parquet(path)
+    key = (spark.sparkContext.applicationId, path, stamp)
+    schema = _SCHEMAS.get(key)
+    if schema is None:
+        df = spark.read.parquet(path)
+        _SCHEMAS[key] = df.schema
+        return df
+    return spark.read.schema(schema).parquet(path)
 
 
 class Tables:

@@ -19,6 +19,15 @@ RECOMMENDED_CONF = {
 }
 
 
+def apply_recommended_conf(spark: SparkSession) -> dict[str, str]:
+    """Set each recommended SQL setting the session was not given; returns the ones set here."""
+    given = {key for key, _ in spark.sql("SET").collect()}
+    applied = {k: v for k, v in RECOMMENDED_CONF.items() if k not in given}
+    for key, value in applied.items():
+        spark.conf.set(key, value)
+    return applied
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

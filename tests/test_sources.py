@@ -21,3 +21,18 @@ def test_reads_follow_appends_and_new_columns(spark, tmp_out):
     widened = read_table(spark, tmp_out, "article")
     assert widened.columns == ["article_id", "article_code"]
     assert sorted(tuple(r) for r in widened.collect()) == [(0, "x"), (1, "x")]
+
+
+def test_recommended_settings_keep_given_values(spark):
+    from gondola.session import RECOMMENDED_CONF, apply_recommended_conf
+
+    key = "spark.sql.adaptive.skewJoin.enabled"
+    spark.conf.set(key, "false")
+    try:
+        applied = apply_recommended_conf(spark)
+        assert key not in applied
+        assert spark.conf.get(key) == "false"
+        for k, v in applied.items():
+            assert spark.conf.get(k) == v == RECOMMENDED_CONF[k]
+    finally:
+        spark.conf.unset(key)

@@ -4,8 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from gondola.functions.dates import valid_on_day
+from gondola.session import checkpoint_root
+
+# Largest catalogue-side table, in measured bytes, sent whole to every task.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """Size of the values of ``df``: eight bytes per value plus the byte length of texts and binaries."""
+    row = F.lit(8 * len(df.columns)).cast("long")
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            row = row + F.coalesce(F.octet_length(F.col(field.name)), F.lit(0))
+    total = df.agg(F.sum(row)).first()[0]
+    return int(total or 0)
+
+
+def join_catalogue(facts: DataFrame, dim: DataFrame, on, how: str = "inner",
+                   limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Join fact rows to a catalogue-sized table ``dim`` (one row per key).
+
+    ``dim`` is materialised once in the shared checkpoint folder and measured.
+    Within ``limit_bytes`` it is broadcast, so the facts are never shuffled on
+    the key and a hot key costs nothing extra; beyond it the join stays a
+    shuffle join whose skewed partitions adaptive execution splits.
+    """
+    checkpoint_root(dim.sparkSession)
+    kept = dim.checkpoint()
+    side = F.broadcast(kept) if measured_bytes(kept) <= limit_bytes else kept
+    return facts.join(side, on, how)
 
 
 def valid_attributes(article_attribute: DataFrame, as_of, attr_class: str = "CNUF") -> DataFrame:

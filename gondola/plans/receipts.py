@@ -10,7 +10,7 @@ from gondola.functions.dates import day_of, in_period, month_of
 from gondola.functions.values import case_fallback, null_default, price_extension, purchase_value
 from gondola.operators.filters import articles_under
 from gondola.operators.hierarchy import ancestor_at_level
-from gondola.operators.joins import ordered_totals
+from gondola.operators.joins import join_catalogue, ordered_totals
 from gondola.operators.lookups import flatten_levels, labels_in
 from gondola.sources.tables import Tables
 
@@ -83,18 +83,22 @@ def _receipts(t: Tables, start, end, node_ids, as_of, movement_type: int, level:
     vend = t.vendor_master
     if vendor_type is not None:
         vend = vend.where(F.col("vendor_type") == vendor_type)
-    lines = t.receipt_line.join(arts, "article_id", "left_semi")
-    if site_ids is not None:
-        ids = sorted({int(s) for s in site_ids if s is not None})
-        lines = lines.where(F.col("site_id").isin(ids))
-    valued = valued_lines(lines, head, vend)
-    with_orders = valued.join(ordered_totals(t.order_line), ["order_id", "article_id"], "left")
+    # The chosen articles with their label and level columns: one catalogue-sized
+    # table, so the lines are joined on the article once (inner join = the subtree
+    # filter, as each chosen article has exactly one row).
     labels = labels_in(t.object_label, lang).select(
         F.col("object_id").alias("article_id"), F.col("label").alias("article_label")
     )
-    levels = flatten_levels(ancestors, t.hierarchy_link, t.object_label, lang)
+    levels = flatten_levels(ancestors.join(arts, "article_id", "left_semi"),
+                            t.hierarchy_link, t.object_label, lang)
+    chosen = arts.join(labels, "article_id", "left").join(levels, "article_id", "left")
+    lines = t.receipt_line
+    if site_ids is not None:
+        ids = sorted({int(s) for s in site_ids if s is not None})
+        lines = lines.where(F.col("site_id").isin(ids))
+    valued = valued_lines(join_catalogue(lines, chosen, "article_id"), head, vend)
     out = (
-        with_orders.join(labels, "article_id", "left").join(levels, "article_id", "left")
+        valued.join(ordered_totals(t.order_line), ["order_id", "article_id"], "left")
         .withColumn("cost_price", price_extension("cost_price", "price_factor"))
         .withColumn("gross_price", price_extension("gross_price", "price_factor"))
         .withColumn("net_price", price_extension("net_price", "price_factor"))

@@ -97,3 +97,22 @@ def test_fallback_and_purchase_value(spark):
                     purchase_value("rq", "rw", "fq", "fw", "np", "pf", "vt").alias("v")).collect()
     assert [r.r for r in out] == [Decimal("2.5"), Decimal("4"), Decimal("4"), None]
     assert [r.v for r in out] == [Decimal("20"), Decimal("15"), None, None]
+
+
+def test_catalogue_join_same_rows_broadcast_or_shuffled(spark):
+    from gondola.operators.joins import join_catalogue, measured_bytes
+
+    # One hot key holding most fact rows, a null key and a key missing from the catalogue side.
+    facts = spark.createDataFrame(
+        [(1, 7)] * 50 + [(2, 8), (3, None), (4, 9)], "line bigint, article_id bigint"
+    )
+    dim = spark.createDataFrame([(7, "seven"), (8, None)], "article_id bigint, label string")
+    assert measured_bytes(dim) == 2 * 16 + len("seven")
+    expected = sorted(map(tuple, facts.join(dim, "article_id").collect()))
+    small = join_catalogue(facts, dim, "article_id")
+    large = join_catalogue(facts, dim, "article_id", limit_bytes=0)
+    assert sorted(map(tuple, small.collect())) == expected
+    assert sorted(map(tuple, large.collect())) == expected
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    left = join_catalogue(facts, dim, "article_id", how="left", limit_bytes=0)
+    assert left.count() == facts.count()

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from gondola.functions.dates import valid_on_day
-from gondola.session import checkpoint_root
 
 # Largest catalogue-side table, in measured bytes, sent whole to every task.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -27,13 +27,13 @@ def join_catalogue(facts: DataFrame, dim: DataFrame, on, how: str = "inner",
                    limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Join fact rows to a catalogue-sized table ``dim`` (one row per key).
 
-    ``dim`` is materialised once in the shared checkpoint folder and measured.
-    Within ``limit_bytes`` it is broadcast, so the facts are never shuffled on
-    the key and a hot key costs nothing extra; beyond it the join stays a
-    shuffle join whose skewed partitions adaptive execution splits.
+    ``dim`` is computed once, kept in executor storage (recomputed from its
+    short catalogue lineage if an executor is lost) and measured by the same
+    job.  Within ``limit_bytes`` it is broadcast, so the facts are never
+    shuffled on the key and a hot key costs nothing extra; beyond it the join
+    stays a shuffle join whose skewed partitions adaptive execution splits.
     """
-    checkpoint_root(dim.sparkSession)
-    kept = dim.checkpoint()
+    kept = dim.persist(StorageLevel.MEMORY_AND_DISK)
     side = F.broadcast(kept) if measured_bytes(kept) <= limit_bytes else kept
     return facts.join(side, on, how)
 

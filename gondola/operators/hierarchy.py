@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gondola.functions.dates import valid_days_within, valid_on_day
+from gondola.operators.joins import BROADCAST_LIMIT_BYTES, measured_bytes
 from gondola.session import checkpoint_root
 
 ARTICLE_LEVEL = 8
@@ -78,11 +79,14 @@ def _extend(frontier: DataFrame, up: DataFrame, keys: list[str], n: int) -> Data
 def _walk(edges: DataFrame, keys: list[str]) -> DataFrame:
     """Transitive closure of ``edges`` (``keys``, child_id, parent_id) with shortest distances.
 
-    The first ``BOUNDED_HOPS`` hops are chained self-joins in one plan, which
-    covers every well-formed path, plus one more hop whose rows reveal
-    whether any path goes further.  The result is checkpointed once to the
-    shared folder: it is catalogue-sized and read by several later joins.
-    Only when a deeper path exists (faulty levels or a cycle) does a
+    Each child has one chosen link, so its ancestors form one path: a row per
+    child carries the ancestors ``_a1 .. _a9`` as columns, each added by a left
+    join of the previous one to the links.  The links are catalogue-sized;
+    when their measured size allows they are broadcast and the whole chain
+    runs map-side without a shuffle.  Eight hops cover every well-formed path;
+    the ninth reveals whether any path goes further.  The result is
+    checkpointed once to the shared folder: it is read by several later
+    joins.  Only when a deeper path exists (faulty levels or a cycle) does a
     semi-naive loop extend the pairs first found in the previous step until a
     step finds nothing new.
     """
@@ -90,16 +94,21 @@ def _walk(edges: DataFrame, keys: list[str]) -> DataFrame:
     up = edges.where(F.col("parent_id").isNotNull()).select(
         *keys, F.col("child_id").alias("_via"), F.col("parent_id").alias("_next")
     )
-    frontier = up.select(*keys, F.col("_via").alias("descendant_id"),
-                         F.col("_next").alias("ancestor_id"), F.lit(1).alias("distance"))
-    hops = [frontier]
+    step = F.broadcast(up) if measured_bytes(up) <= BROADCAST_LIMIT_BYTES else up
+    wide = up.select(*keys, F.col("_via").alias("descendant_id"), F.col("_next").alias("_a1"))
     for n in range(2, BOUNDED_HOPS + 2):
-        frontier = _extend(frontier, up, keys, n)
-        hops.append(frontier)
+        nxt = step.select(*keys, F.col("_via").alias(f"_a{n - 1}"), F.col("_next").alias(f"_a{n}"))
+        wide = wide.join(nxt, [*keys, f"_a{n - 1}"], "left")
+    hops = F.array(*[
+        F.struct(F.col(f"_a{n}").alias("ancestor_id"), F.lit(n).alias("distance"))
+        for n in range(1, BOUNDED_HOPS + 2)
+    ])
+    walked = (
+        wide.select(*keys, "descendant_id", F.explode(hops).alias("_hop"))
+        .select(*keys, "descendant_id", "_hop.ancestor_id", "_hop.distance")
+        .where(F.col("ancestor_id").isNotNull())
+    )
     pair = [*keys, "descendant_id", "ancestor_id"]
-    walked = hops[0]
-    for h in hops[1:]:
-        walked = walked.unionByName(h)
     walked = walked.checkpoint()
     closure = walked.where(F.col("distance") <= BOUNDED_HOPS).groupBy(*pair).agg(
         F.min("distance").alias("distance"))

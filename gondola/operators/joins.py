@@ -28,8 +28,9 @@ def join_catalogue(facts: DataFrame, dim: DataFrame, on, how: str = "inner",
     """Join fact rows to a catalogue-sized table ``dim`` (one row per key).
 
     ``dim`` is computed once, kept in executor storage (recomputed from its
-    short catalogue lineage if an executor is lost) and measured by the same
-    job.  Within ``limit_bytes`` it is broadcast, so the facts are never
+    short catalogue lineage if an executor is lost; an equal plan kept before
+    is reused by Spark's cache rather than stored again) and measured by the
+    same job.  Within ``limit_bytes`` it is broadcast, so the facts are never
     shuffled on the key and a hot key costs nothing extra; beyond it the join
     stays a shuffle join whose skewed partitions adaptive execution splits.
     """

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from gondola.llm.adaptive_rules import apply_adaptive_rules
 from gondola.llm.capture_index import archive_and_read_back
 from gondola.llm.common import read_table, shared_folder, word_count
+from gondola.llm.hash_forest import nearest_neighbours
 from gondola.llm.length_buckets import pack_by_length
 from gondola.llm.license_scan import scan_licenses
 from gondola.llm.line_runs import remove_repeated_runs
+from gondola.llm.page_wrappers import extract_articles
+from gondola.llm.similar_texts import similar_classes
 from gondola.llm.source_mixing import mix_to_targets
 from gondola.llm.weak_labels import score_quality
 
@@ -62,3 +65,18 @@ def padded_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def texts_without_repeated_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the passages that an earlier document has."""
     return remove_repeated_runs(read_table(spark, tables_dir, "documents")).select("doc_id", "text", "lines_removed")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near duplicates of every document."""
+    return similar_classes(read_table(spark, tables_dir, "documents"))
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of all web pages."""
+    return extract_articles(read_table(spark, tables_dir, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -104,5 +104,12 @@ def add_probabilities(docs: DataFrame, weights: np.ndarray, name: str) -> DataFr
 
 
 def bounded_sample(docs: DataFrame, rows: int, key: str = "doc_id") -> DataFrame:
-    """At most ``rows`` documents, those with the smallest hashes of their key: the same ones in every run."""
-    return docs.orderBy(F.xxhash64(F.lit("sample"), F.col(key)), key).limit(rows)
+    """At most ``rows`` documents, those with the smallest hashes of their key: the same ones in every run.
+
+    Hashes beyond the expected limit are left out before sorting, so that the
+    rows that meet in one task stay few however many documents there are.
+    """
+    space = 1 << 40
+    place = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(space))
+    limit = min(space, int(space * 1.2 * (rows + 100) / max(docs.count(), 1)))
+    return docs.where(place < limit).orderBy(place, key).limit(rows)

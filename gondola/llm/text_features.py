@@ -55,7 +55,7 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return raised / raised.sum(1, keepdims=True)
 
 
-def fit_softmax(rows: list[np.ndarray], targets: np.ndarray, steps: int = 80, rate: float = 0.5,
+def fit_softmax(rows: list[np.ndarray], targets: np.ndarray, steps: int = 50, rate: float = 0.3,
                 decay: float = 1e-6) -> np.ndarray:
     """Weights [classes, 2^BITS + 1] of a linear classifier; ``targets`` holds class probabilities of each row.
 

@@ -53,20 +53,23 @@ def heuristic_votes(text: str | None) -> str:
     return "".join(BAD if b else SILENT for b in bad) + prose
 
 
-def estimate_accuracies(patterns: list[str], counts: np.ndarray, rounds: int = 500) -> tuple[np.ndarray, np.ndarray]:
+def estimate_accuracies(patterns: list[str], counts: np.ndarray, prior: float = 0.6,
+                        rounds: int = 500) -> tuple[np.ndarray, np.ndarray]:
     """Expectation-maximisation over vote patterns: how often each labeller is right when it votes.
 
     Returns the probability that a document with each pattern is good, and the
-    accuracies.  Every labeller starts as right in four votes of five.
+    accuracies.  Every labeller starts as right in four votes of five and
+    counts as better than chance; else, in a corpus of mostly good texts, those
+    that only find faults would come out as always wrong.  ``prior`` is the
+    probability that a document without votes is good.
     """
     votes = np.array([[{GOOD: 1, BAD: -1, SILENT: 0}[v] for v in p] for p in patterns], float)
-    accuracy, prior, good = np.full(votes.shape[1], 0.8), 0.5, np.full(len(patterns), 0.5)
+    accuracy, good = np.full(votes.shape[1], 0.8), np.full(len(patterns), prior)
     for _ in range(rounds):
         logit = np.log(prior / (1 - prior)) + votes @ np.log(accuracy / (1 - accuracy))
         update = 1 / (1 + np.exp(-logit))
         right = np.where(votes > 0, update[:, None], 1 - update[:, None]) * (votes != 0) * counts[:, None]
-        accuracy = np.clip((right.sum(0) + 4) / ((votes != 0).T @ counts + 5), 0.05, 0.999)
-        prior = np.clip((update @ counts + 1) / (counts.sum() + 2), 0.01, 0.99)
+        accuracy = np.clip((right.sum(0) + 4) / ((votes != 0).T @ counts + 5), 0.6, 0.999)
         if np.abs(update - good).max() < 1e-7:
             break
         good = update

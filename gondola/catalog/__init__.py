@@ -16,7 +16,6 @@ PARAMETERIZED_DIR = os.path.join(os.path.dirname(__file__), "parameterized")
 PARAMETER_KINDS = {
     "active_links_for_sites": {"site_ids": "array<bigint>", "as_of": "timestamp"},
     "receipt_lines_for_sites": {"site_ids": "array<bigint>", "start": "timestamp", "end": "timestamp"},
-    "sales_by_site_for_period": {"start": "timestamp", "end": "timestamp", "movement_type": "int"},
 }
 
 

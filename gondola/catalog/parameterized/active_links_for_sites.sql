@@ -4,6 +4,6 @@ SELECT site_id,
        MIN(valid_from) AS first_valid_from,
        MAX(valid_to) AS last_valid_to
 FROM site_link
-WHERE array_contains(:site_ids, site_id)
+WHERE site_id IN (:site_ids)
   AND CAST(CAST(:as_of AS DATE) AS TIMESTAMP_NTZ) BETWEEN valid_from AND valid_to
 GROUP BY site_id

@@ -2,5 +2,5 @@
 SELECT l.*
 FROM receipt_line l
 JOIN receipt r ON r.receipt_id = l.receipt_id
-WHERE array_contains(:site_ids, l.site_id)
+WHERE l.site_id IN (:site_ids)
   AND r.received_at >= :start AND r.received_at < :end

@@ -1,31 +1,31 @@
 """Batch extraction: every (or chosen) stored query exported as row-capped workbooks.
 
 One Spark job per query over shared temporary views, each labelled with a
-job tag.  A query's workbooks are staged in its own folder and published by
-renaming that folder into place, together with a small manifest; a query
-counts as done exactly when its published folder exists.  A failing query is
-recorded and the others go on.  The run summary is written as one CSV file.
+job tag.  Each run has a folder of its own, ``{out_dir}/{run_id}``, so that
+runs add up in one output folder.  A query's workbooks are staged there and
+published by renaming their folder to the query's name, together with a small
+manifest; a query counts as done exactly when that folder exists.  A failing
+query is recorded and the others go on.  The run summary is written as one CSV
+file, ``{out_dir}/summary_{run_id}.csv``.
 
 Restarting a run with the same run id skips the queries already published,
-drops the staging folders the stopped attempt of that run left behind, runs
-the rest, and rewrites the summary for the whole catalogue.
+runs the rest, and rewrites the summary for the whole catalogue.  What a
+stopped attempt left in its staging folders is never read or published.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-import os
-import shutil
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gondola.extract.sql import sql_extract
 from gondola.sinks.export import export_csv, export_workbooks
 from gondola.sinks.parts import DEFAULT_CAP, run_stamp
+from gondola.sources import storage
 from gondola.sources.queries import load_catalog
 
 SUMMARY_SCHEMA = (
@@ -37,73 +37,56 @@ MANIFEST_FILE = "_manifest.json"
 
 
 def error_message(exc: BaseException) -> str:
-    """First non-blank line of an error, bounded in length, for the summary."""
-    for line in str(exc).splitlines():
-        if line.strip():
-            return line.strip()[:2000]
-    return type(exc).__name__
+    """The whole text of an error, or its kind if it has none."""
+    return str(exc).strip() or type(exc).__name__
 
 
-def _published(out_dir: str, name: str) -> dict | None:
-    path = os.path.join(out_dir, name, MANIFEST_FILE)
-    if not os.path.exists(path):
-        return None
-    with open(path, encoding="utf-8") as fh:
-        return json.load(fh)
+def _published(run_dir: str, name: str) -> dict | None:
+    path = f"{run_dir}/{name}/{MANIFEST_FILE}"
+    return json.loads(storage.read_bytes(path)) if storage.exists(path) else None
 
 
-def _clear_own_staging(out_dir: str, run_id: str) -> None:
-    """Remove staging folders of this run id (left by a stopped attempt of the same run)."""
-    prefix = f"_staging-{run_id}-"
-    for entry in os.listdir(out_dir):
-        if entry.startswith(prefix):
-            shutil.rmtree(os.path.join(out_dir, entry), ignore_errors=True)
-
-
-def extract_one(spark: SparkSession, name: str, text: str, out_dir: str, run_id: str,
-                as_of: dt.datetime, cap: int) -> tuple:
+def extract_one(spark: SparkSession, name: str, text: str, run_dir: str, as_of: dt.datetime, cap: int) -> tuple:
     """Run and publish one query; returns its summary row."""
     stamp = run_stamp()
     started = time.monotonic()
-    staging = os.path.join(out_dir, f"_staging-{run_id}-{name}-{uuid.uuid4().hex[:8]}")
+    staging = f"{run_dir}/_staging-{name}-{uuid.uuid4().hex[:8]}"
+    target = f"{run_dir}/{name}"
     spark.addTag(f"gondola-extract-{name}")
     try:
         df = sql_extract(spark, name, text, as_of)
         manifest = export_workbooks(df, staging, name, stamp, cap)
-        parts = sorted((r["part_no"], os.path.basename(r["path"]), r["row_count"]) for r in manifest.collect())
+        parts = sorted((r["part_no"], r["path"].rpartition("/")[2], r["row_count"]) for r in manifest.collect())
         rows = sum(n for _, _, n in parts)
-        target = os.path.join(out_dir, name)
-        record = {"query_name": name, "status": "ok", "row_count": rows,
-                  "output_path": os.path.join(target, parts[0][1]),
+        record = {"query_name": name, "status": "ok", "row_count": rows, "output_path": f"{target}/{parts[0][1]}",
                   "files": [p[1] for p in parts], "stamp": stamp}
-        with open(os.path.join(staging, MANIFEST_FILE), "w", encoding="utf-8") as fh:
-            json.dump(record, fh)
-        os.rename(staging, target)
-        minutes = (time.monotonic() - started) / 60.0
-        return (name, "ok", rows, record["output_path"], None, minutes)
+        storage.write_bytes(f"{staging}/{MANIFEST_FILE}", json.dumps(record).encode())
+        storage.move(staging, target)
+        return (name, "ok", rows, record["output_path"], None, (time.monotonic() - started) / 60.0)
     except Exception as exc:
-        shutil.rmtree(staging, ignore_errors=True)
-        minutes = (time.monotonic() - started) / 60.0
-        return (name, "failed", 0, None, error_message(exc), minutes)
+        if storage.exists(staging):
+            store, path = storage.open_store(staging)
+            store.delete_dir(path)
+        return (name, "failed", 0, None, error_message(exc), (time.monotonic() - started) / 60.0)
     finally:
         spark.removeTag(f"gondola-extract-{name}")
 
 
 def _run(spark: SparkSession, catalog: list[tuple[str, str, str]], out_dir: str, run_id: str,
          as_of: dt.datetime | None, cap: int, resume: bool) -> list[tuple]:
-    os.makedirs(out_dir, exist_ok=True)
-    _clear_own_staging(out_dir, run_id)
+    run_dir = f"{storage.shown_path(out_dir)}/{run_id}"
+    store, path = storage.open_store(run_dir)
+    store.create_dir(path)
     as_of = as_of or dt.datetime.now()
     rows = []
     for name, _path, text in catalog:
-        done = _published(out_dir, name) if resume else None
+        done = _published(run_dir, name) if resume else None
         if done is not None:
             rows.append((name, done["status"], done["row_count"], done["output_path"], None, 0.0))
-            continue
-        if not resume and os.path.exists(os.path.join(out_dir, name)):
-            rows.append((name, "failed", 0, None, f"output folder for {name!r} already exists", 0.0))
-            continue
-        rows.append(extract_one(spark, name, text, out_dir, run_id, as_of, cap))
+        elif not resume and storage.exists(f"{run_dir}/{name}"):
+            rows.append((name, "failed", 0, None, f"run {run_id!r} has published {name!r} already", 0.0))
+        else:
+            rows.append(extract_one(spark, name, text, run_dir, as_of, cap))
     return rows
 
 
@@ -111,10 +94,10 @@ def write_summary(spark: SparkSession, rows: list[tuple], path: str) -> DataFram
     """Save the summary rows as one CSV file with a header at ``path``; returns the summary."""
     summary = spark.createDataFrame(rows, SUMMARY_SCHEMA)
     folder = f"{path}.parts-{uuid.uuid4().hex[:8]}"
-    export_csv(summary.select(*RUN_SUMMARY_COLUMNS), folder, single_file=True)
-    part = [f for f in os.listdir(folder) if f.startswith("part-")][0]
-    os.replace(os.path.join(folder, part), path)
-    shutil.rmtree(folder, ignore_errors=True)
+    part = export_csv(summary.select(*RUN_SUMMARY_COLUMNS), folder, single_file=True).first()["path"]
+    storage.move(part, path)
+    store, own = storage.open_store(folder)
+    store.delete_dir(own)
     return summary
 
 
@@ -129,7 +112,7 @@ def batch_extract(spark: SparkSession, query_dir: str, out_dir: str, run_id: str
     run_id = run_id or uuid.uuid4().hex[:12]
     catalog = load_catalog(spark, query_dir)
     rows = _run(spark, catalog, out_dir, run_id, as_of, cap, resume)
-    return write_summary(spark, rows, os.path.join(out_dir, f"summary_{run_id}.csv"))
+    return write_summary(spark, rows, f"{storage.shown_path(out_dir)}/summary_{run_id}.csv")
 
 
 def batch_extract_resume(spark: SparkSession, query_dir: str, out_dir: str, run_id: str,
@@ -149,17 +132,9 @@ def selected_extract(spark: SparkSession, query_dir: str, names: list[str], out_
     rows = _run(spark, chosen, out_dir, run_id, as_of, cap, resume=False)
     rows += [(n, "missing", 0, None, f"no query file named {n!r} in {query_dir}", 0.0)
              for n in wanted if n not in catalog]
-    return write_summary(spark, rows, os.path.join(out_dir, f"summary_{run_id}.csv"))
+    return write_summary(spark, rows, f"{storage.shown_path(out_dir)}/summary_{run_id}.csv")
 
 
 def run_summary(summary: DataFrame) -> DataFrame:
     """The run summary in its saved column order."""
     return summary.select(*RUN_SUMMARY_COLUMNS)
-
-
-def summary_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    """A summary DataFrame from ``(name, status, rows, path, error, minutes)`` tuples."""
-    return spark.createDataFrame(rows, SUMMARY_SCHEMA).select(
-        "query_name", "status", "row_count", "output_path", "error",
-        F.col("duration_min").cast("double").alias("duration_min"),
-    )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,11 +92,10 @@ def _literal(kind: str, value):
 
 
 def check_args(types: dict[str, str], values: dict) -> dict:
-    """Validate every declared marker has a value of its kind; return typed literal columns.
+    """Validate that every declared marker has a value of its kind; lists lose their repeats.
 
     Fails before anything runs on a missing marker value, an undeclared value
-    or a value of the wrong kind.  Lists become array literals without
-    repeats, so membership tests never repeat rows.
+    or a value of the wrong kind.
     """
     missing = sorted(set(types) - set(values))
     if missing:
@@ -103,7 +103,7 @@ def check_args(types: dict[str, str], values: dict) -> dict:
     extra = sorted(set(values) - set(types))
     if extra:
         raise TypeError(f"undeclared parameter(s) {', '.join(extra)}")
-    bound = {}
+    checked = {}
     for name, kind in types.items():
         value = values[name]
         if kind not in PARAMETER_TYPES:
@@ -111,20 +111,41 @@ def check_args(types: dict[str, str], values: dict) -> dict:
         if kind.startswith("array<"):
             if not isinstance(value, (list, tuple, set, frozenset)):
                 raise TypeError(f"parameter {name!r} expects a list")
-            inner = kind[len("array<"):-1]
             for v in value:
-                _check_scalar(name, inner, v)
-            items = list(dict.fromkeys(value))
-            if not items:
+                _check_scalar(name, kind[len("array<"):-1], v)
+            value = list(dict.fromkeys(value))
+            if not value:
                 raise TypeError(f"parameter {name!r} is an empty list")
-            bound[name] = F.array(*[_literal(inner, v) for v in items])
         else:
             _check_scalar(name, kind, value)
+        checked[name] = value
+    return checked
+
+
+def bind(text: str, types: dict[str, str], values: dict) -> tuple[str, dict]:
+    """The text and typed literals for its markers.
+
+    ``IN (:name)`` with a list gets one marker per value, so that the scan
+    receives the list; anywhere else a list is bound as an array.
+    """
+    bound = {}
+    for name, value in check_args(types, values).items():
+        kind = types[name]
+        if not kind.startswith("array<"):
             bound[name] = _literal(kind, value)
-    return bound
+            continue
+        items = [_literal(kind[len("array<"):-1], v) for v in value]
+        markers = ", ".join(f":{name}__{i}" for i in range(len(items)))
+        text, lists = re.subn(rf"\bIN\s*\(\s*:{name}\s*\)", f"IN ({markers})", text, flags=re.IGNORECASE)
+        if lists:
+            bound |= {f"{name}__{i}": item for i, item in enumerate(items)}
+        if re.search(rf":{name}\b", text):
+            bound[name] = F.array(*items)
+    return text, bound
 
 
 def parameterized_query(spark: SparkSession, name: str, text: str, types: dict[str, str],
                         values: dict, as_of: dt.datetime | None = None) -> DataFrame:
     """Run ``text`` with each ``:marker`` bound to a typed literal from ``values``."""
-    return sql_extract(spark, name, text, as_of, check_args(types, values))
+    text, args = bind(text, types, values)
+    return sql_extract(spark, name, text, as_of, args)

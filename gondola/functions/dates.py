@@ -60,19 +60,24 @@ def month_of(col: Column | str) -> Column:
 DAY_FIRST_PATTERN = "d/M/yyyy"
 
 
+def period_time(value) -> dt.datetime:
+    """A period bound given as day/month/four-digit-year text (midnight of that day) or as a date or datetime."""
+    if not (isinstance(value, str) and "/" in value):
+        return _as_datetime(value)
+    parsed = dt.datetime.strptime(value.strip(), "%d/%m/%Y")
+    if parsed.year < 1000:
+        raise ValueError(f"expected a four-digit year in {value!r}")
+    return parsed
+
+
 def parse_day_first(text: str) -> Column:
     """Parse day/month/four-digit-year text to midnight of that day."""
-    parsed = dt.datetime.strptime(text.strip(), "%d/%m/%Y")
-    if parsed.year < 1000:
-        raise ValueError(f"expected a four-digit year in {text!r}")
-    return ts_literal(parsed)
+    return ts_literal(period_time(text))
 
 
 def period_bound(value) -> Column:
-    """A period bound given as day-first text or as a date/datetime."""
-    if isinstance(value, str) and "/" in value:
-        return parse_day_first(value)
-    return ts_literal(value)
+    """A period bound as a literal; see :func:`period_time`."""
+    return ts_literal(period_time(value))
 
 
 def valid_at(valid_from: Column | str, valid_to: Column | str, as_of) -> Column:
@@ -89,11 +94,6 @@ def valid_on_day(valid_from: Column | str, valid_to: Column | str, as_of) -> Col
     return (day_of(valid_from) <= d) & (day_of(valid_to) >= d)
 
 
-def valid_on_day_col(valid_from: Column | str, valid_to: Column | str, day: Column) -> Column:
-    """As :func:`valid_on_day`, against a per-row day column."""
-    return (day_of(valid_from) <= day) & (day_of(valid_to) >= day)
-
-
 def in_period(col: Column | str, start, end) -> Column:
     """Half-open period: ``start <= col < end`` on the stored value."""
     c = F.col(col) if isinstance(col, str) else col

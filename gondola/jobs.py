@@ -10,13 +10,13 @@ a fresh folder of the shared checkpoint root and return their manifest.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola import catalog
 from gondola.extract import batch
+from gondola.extract.parameterized import parameterized_extract as run_parameterized_extract
 from gondola.extract.sql import parameterized_query as run_parameterized
 from gondola.extract.sql import sql_extract as run_sql
 from gondola.functions.charset import decode_utf8_or_latin1
@@ -26,6 +26,7 @@ from gondola.operators import aggregates, filters, hierarchy, joins, lookups
 from gondola.plans import approx, audits, links, receipts, sales
 from gondola.session import scratch_dir
 from gondola.sinks import export, parts
+from gondola.sources.storage import spark_path
 from gondola.sources.tables import Tables, read_table, register_tables
 
 # Standing parameters of the closing jobs.
@@ -164,20 +165,10 @@ def filter_in_list(spark: SparkSession, base_dir: str) -> DataFrame:
     return filters.filter_in_list(read_table(spark, base_dir, "receipt_line"), "site_id", RECEIPT_SITES)
 
 
-def filter_equals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Supplier-number attribute rows of the hypermarket's main supplier.
-
-    The supplier number is that of the vendor with the most receipts, found by
-    Spark on the receipts, so the filter selects real rows at every volume.
-    """
-    t = Tables(spark, base_dir)
-    top_vendor = (
-        t.receipt.groupBy("vendor_id").count()
-        .join(t.vendor_master.select("vendor_id", "vendor_code"), "vendor_id")
-        .orderBy(F.desc("count"), "vendor_id").limit(1).select("vendor_code")
-    )
-    attrs = t.article_attribute.where(F.col("attr_class") == "CNUF")
-    return attrs.join(top_vendor, attrs.attr_value == top_vendor.vendor_code, "left_semi")
+def filter_equals(spark: SparkSession, base_dir: str, attr_class: str = "CNUF", attr_value: str = "UNKNOWN") -> DataFrame:
+    """Attribute rows of one class and value: by default those of articles whose supplier is not known."""
+    return filters.filter_equals(read_table(spark, base_dir, "article_attribute"),
+                                 attr_class=attr_class, attr_value=attr_value)
 
 
 def filter_subtree(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -403,7 +394,7 @@ def approx_top_units(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- sinks and extraction ------------------------------------------------------------
 
-def row_cap_split(spark: SparkSession, base_dir: str, cap: int = 10_000) -> DataFrame:
+def row_cap_split(spark: SparkSession, base_dir: str, cap: int = parts.DEFAULT_CAP) -> DataFrame:
     """Stock movements numbered into parts of at most ``cap`` rows."""
     parted, _ = parts.row_cap_split(read_table(spark, base_dir, "stock_movement"), cap)
     return parted
@@ -425,20 +416,20 @@ def xlsx_sink(spark: SparkSession, base_dir: str) -> DataFrame:
 def csv_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Object labels written as CSV part files; path and rows per file."""
     ol = read_table(spark, base_dir, "object_label")
-    return export.export_csv(ol, os.path.join(scratch_dir(spark, "csv"), "object_label"))
+    return export.export_csv(ol, f"{scratch_dir(spark, 'csv')}/object_label")
 
 
 def json_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Receipt headers written as JSON Lines; path and rows per file."""
     rc = read_table(spark, base_dir, "receipt")
-    return export.export_json(rc, os.path.join(scratch_dir(spark, "json"), "receipt"))
+    return export.export_json(rc, f"{scratch_dir(spark, 'json')}/receipt")
 
 
 def result_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the listed sites' receipt lines, counted while they are written."""
     rl = filters.filter_in_list(read_table(spark, base_dir, "receipt_line"), "site_id", RECEIPT_SITES)
-    folder = os.path.join(scratch_dir(spark, "row-count"), "receipt_line")
-    n = export.write_counted(rl, lambda df: df.write.parquet(folder))
+    folder = f"{scratch_dir(spark, 'row-count')}/receipt_line"
+    n = export.write_counted(rl, lambda df: df.write.parquet(spark_path(folder)))
     return spark.createDataFrame([(n,)], "row_count bigint")
 
 
@@ -479,21 +470,14 @@ def parameterized_query(spark: SparkSession, base_dir: str) -> DataFrame:
                              {"site_ids": [HYPERMARKET_SITE, 780, 1937, 780], "as_of": AS_OF})
 
 
-def parameterized_extract(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The receipt-lines text with sites and period bound, exported as JSON Lines."""
+def parameterized_extract(spark: SparkSession, base_dir: str, file_format: str = "json") -> DataFrame:
+    """The receipt-lines text with sites and period bound, exported as xlsx, csv or json."""
     register_tables(spark, base_dir)
     name = "receipt_lines_for_sites"
-    text = catalog.read_text(catalog.PARAMETERIZED_DIR, name)
     values = {"site_ids": RECEIPT_SITES, "start": dt.datetime(2023, 1, 1), "end": dt.datetime(2025, 10, 1)}
-    out = os.path.join(scratch_dir(spark, "parameterized"), name)
-    try:
-        df = run_parameterized(spark, name, text, catalog.PARAMETER_KINDS[name], values)
-        n = export.write_counted(df, lambda d: d.write.option("ignoreNullFields", "false").json(out))
-        row = (name, "ok", n, out, None)
-    except Exception as exc:
-        row = (name, "failed", 0, None, batch.error_message(exc))
-    return spark.createDataFrame([row], "query_name string, status string, row_count bigint, "
-                                        "output_path string, error string")
+    return run_parameterized_extract(spark, name, catalog.read_text(catalog.PARAMETERIZED_DIR, name),
+                                     catalog.PARAMETER_KINDS[name], values,
+                                     f"{scratch_dir(spark, 'parameterized')}/{name}", file_format)
 
 
 def batch_extract(spark: SparkSession, base_dir: str) -> DataFrame:

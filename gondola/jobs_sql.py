@@ -117,11 +117,8 @@ MOVEMENTS_OF_PERIOD_SQL = f"SELECT * FROM stock_movement WHERE moved_at >= {_SAL
 
 RECEIPT_LINES_OF_SITES_SQL = f"SELECT * FROM receipt_line WHERE site_id IN ({_SITES})"
 
-MAIN_SUPPLIER_ATTRIBUTES_SQL = """
-SELECT a.* FROM article_attribute a
-WHERE a.attr_class = 'CNUF' AND a.attr_value IN (
-  SELECT v.vendor_code FROM (SELECT vendor_id, COUNT(*) AS n FROM receipt GROUP BY vendor_id) c
-  JOIN vendor_master v ON v.vendor_id = c.vendor_id ORDER BY c.n DESC, c.vendor_id LIMIT 1)
+UNKNOWN_SUPPLIER_ATTRIBUTES_SQL = """
+SELECT * FROM article_attribute WHERE attr_class = 'CNUF' AND attr_value = 'UNKNOWN'
 """
 
 SALES_WITH_SUPPLIER_ROWS_SQL = """

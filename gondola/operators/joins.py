@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
@@ -25,17 +24,15 @@ def measured_bytes(df: DataFrame) -> int:
 
 def join_catalogue(facts: DataFrame, dim: DataFrame, on, how: str = "inner",
                    limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Join fact rows to a catalogue-sized table ``dim`` (one row per key).
-
-    ``dim`` is computed once, kept in executor storage (recomputed from its
-    short catalogue lineage if an executor is lost; an equal plan kept before
-    is reused by Spark's cache rather than stored again) and measured by the
-    same job.  Within ``limit_bytes`` it is broadcast, so the facts are never
-    shuffled on the key and a hot key costs nothing extra; beyond it the join
-    stays a shuffle join whose skewed partitions adaptive execution splits.
+    """Join fact rows to a catalogue-sized table ``dim``.
+
+    ``dim`` is measured first.  Within ``limit_bytes`` it is broadcast, so the
+    facts are never shuffled on the key and a hot key costs nothing extra;
+    beyond it the join stays a shuffle join whose skewed partitions adaptive
+    execution splits.  Nothing is kept between calls, so a replaced catalogue
+    file is seen at once.
     """
-    kept = dim.persist(StorageLevel.MEMORY_AND_DISK)
-    side = F.broadcast(kept) if measured_bytes(kept) <= limit_bytes else kept
+    side = F.broadcast(dim) if measured_bytes(dim) <= limit_bytes else dim
     return facts.join(side, on, how)
 
 
@@ -56,7 +53,7 @@ def join_inner_multiway(stock_movement: DataFrame, article_unit: DataFrame, arti
         "article_id", "attr_value", "valid_from", "valid_to"
     )
     return (
-        m.join(u, "unit_id").join(a, "article_id").join(attrs, "article_id")
+        join_catalogue(m, u.join(a, "article_id").join(attrs, "article_id"), "unit_id")
         .select("movement_id", "site_id", "unit_id", "moved_at", "quantity", "gross_amount",
                 "article_id", "article_code", "attr_value", "valid_from", "valid_to")
     )

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gondola.functions.dates import day_of, in_period, period_bound, period_days, valid_days_within
+from gondola.functions.dates import day_of, in_period, period_days, period_time, ts_literal, valid_days_within
 from gondola.operators.aggregates import (
     MEASURES, MONEY, QTY, final_sales, neg_sum, net_margin_term, net_revenue_term, partial_sales,
 )
@@ -103,30 +103,28 @@ def sales_margin_closing_periods(t: Tables, periods, node_ids, as_of, movement_t
                                  level: int = 4, attr_class: str = "CNUF", lang: str = "FR") -> DataFrame:
     """The sales report for several (possibly overlapping) periods, labelled, in one plan.
 
-    Movements are read once over the span of all periods and matched to each
-    period containing them (a small broadcast list of periods), then every
-    step of the single-period report runs with the period as an extra key.
+    The periods' bounds cut the time line into segments.  Movements are read
+    once and summed per segment, site and unit; these sums are then added up
+    for every period that holds the segment.  A period listed twice counts
+    once.
     """
-    spark = t.spark
-    bounds = [(period_bound(s), period_bound(e)) for s, e in periods]
-    period_df = spark.range(1).select(
-        F.explode(F.array(*[F.struct(s.alias("period_start"), e.alias("period_end")) for s, e in bounds])).alias("p")
-    ).select("p.period_start", "p.period_end")
-    lo = F.least(*[s for s, _ in bounds])
-    hi = F.greatest(*[e for _, e in bounds])
+    spans = sorted({(period_time(s), period_time(e)) for s, e in periods})
+    if not spans:
+        raise ValueError("no periods given")
+    bounds = sorted({t for span in spans for t in span})
+    kind = "array<struct<period_start:timestamp_ntz,period_end:timestamp_ntz>>"
+    holders = F.array(*[
+        F.array(*[F.struct(ts_literal(s).alias("period_start"), ts_literal(e).alias("period_end"))
+                  for s, e in spans if s <= bound < e]).cast(kind)
+        for bound in bounds])
     ancestors = ancestor_at_level(t.hierarchy_link, as_of)
     arts = articles_under(ancestors, level, node_ids)
     units = t.article_unit.select("unit_id", "article_id").join(arts, "article_id", "left_semi").select("unit_id")
-    moves = (
-        t.stock_movement.where((F.col("movement_type") == movement_type)
-                               & (F.col("moved_at") >= lo) & (F.col("moved_at") < hi))
-        .join(units, "unit_id", "left_semi")
-    )
-    tagged = moves.join(
-        F.broadcast(period_df),
-        (F.col("moved_at") >= F.col("period_start")) & (F.col("moved_at") < F.col("period_end")),
-    )
-    per_unit = _per_site_unit(tagged, ("period_start", "period_end", "site_id", "unit_id"))
+    moves = sales_movements(t.stock_movement, bounds[0], bounds[-1], movement_type).join(units, "unit_id", "left_semi")
+    segment = sum((F.col("moved_at") >= ts_literal(b)).cast("int") for b in bounds[1:]) + F.lit(0)
+    per_segment = _per_site_unit(moves.withColumn("segment", segment), ("segment", "site_id", "unit_id"))
+    per_unit = per_segment.withColumn("period", F.explode(F.get(holders, F.col("segment")))).select(
+        "period.*", *[c for c in per_segment.columns if c != "segment"])
     grouped = final_sales(_attach_supplier(per_unit, t, as_of, attr_class),
                           ["period_start", "period_end", *GROUP_KEYS])
     return _enrich(grouped, t, ancestors, as_of, lang).select(

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from gondola.sources.storage import open_store, shown_path
+
 # Settings the jobs are designed for: adaptive execution re-plans joins and
 # partition counts at run time, splits skewed join partitions and converts
 # joins whose build side turns out small to broadcast joins.
@@ -52,12 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new folder under the shared checkpoint root, unique to this call."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    if "://" in root or ":" in root.split("/")[0]:
-        raise ValueError(f"file exports need the checkpoint folder as a shared mounted path, not {root!r}")
-    path = os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
-    os.makedirs(path, exist_ok=True)
-    return path
+    """A new folder under the shared checkpoint root, unique to this call: a mounted path or a URI."""
+    folder = f"{shown_path(checkpoint_root(spark))}/{purpose}-{uuid.uuid4().hex[:12]}"
+    store, path = open_store(folder)
+    store.create_dir(path)
+    return folder

@@ -9,9 +9,9 @@ and a leading byte-order mark is dropped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gondola.functions.charset import decode_utf8_or_latin1, strip_byte_order_mark
+from gondola.sources.storage import file_names, read_bytes
 
 QUERY_EXTENSIONS = (".sql", ".txt")
 
@@ -19,20 +19,14 @@ QUERY_EXTENSIONS = (".sql", ".txt")
 def text_file_scan(spark: SparkSession, folder: str) -> DataFrame:
     """``(name, path, sql_text)`` for each query file directly in ``folder``.
 
-    Listing and reading run as one ``binaryFile`` scan; the glob keeps only
-    the two extensions (case-sensitive) and sub-folders are not searched.
+    The folder is listed through its file system, since Spark's own readers
+    leave out files that are empty or whose names start with ``_``.
     """
-    raw = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.{sql,txt}")
-        .option("recursiveFileLookup", "false")
-        .load(folder)
-    )
-    return raw.select(
-        F.regexp_extract("path", r"([^/]+)\.(sql|txt)$", 1).alias("name"),
-        F.col("path"),
-        strip_byte_order_mark(decode_utf8_or_latin1("content")).alias("sql_text"),
-    )
+    folder = folder.rstrip("/")
+    files = [(f[:-4], f"{folder}/{f}", read_bytes(f"{folder}/{f}")) for f in file_names(folder)
+             if f.endswith(QUERY_EXTENSIONS) and len(f) > 4]
+    raw = spark.createDataFrame(files, "name string, path string, content binary")
+    return raw.select("name", "path", strip_byte_order_mark(decode_utf8_or_latin1("content")).alias("sql_text"))
 
 
 def load_catalog(spark: SparkSession, folder: str) -> list[tuple[str, str, str]]:

@@ -1,87 +1,52 @@
 """Incremental refresh of a stored daily sales table per site and unit.
 
-State: the table (partitioned by month of ``sale_day``) and a mark file holding the
-greatest ``loaded_at`` already processed.  A run reads only movements loaded
-after the mark, finds the (site, day) pairs they touch, recomputes those
-pairs from every stored movement of the day, replaces them in the touched
-month partitions, and only then advances the mark.  A stopped run leaves the
-old mark, so rerunning it recomputes the same pairs and yields the same
-table; a run with nothing new changes nothing.
+The table is stored by month of ``sale_day``, together with the greatest
+``loaded_at`` already processed.  A run reads only movements loaded after that
+mark, finds the (site, day) pairs they touch, recomputes those pairs from every
+stored movement of their days, and replaces them.  New rows and new mark
+appear in one step, so a stopped run leaves the table as it was and can be run
+again; a run with nothing new changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gondola.functions.dates import day_of
+from gondola.functions.dates import day_of, ts_literal
 from gondola.operators.aggregates import MONEY, QTY, neg_sum
-from gondola.session import checkpoint_root
-from gondola.streaming.tables import read_table
+from gondola.streaming.tables import create_table, read_table, replace_rows, table_state
 
 UNIT_DAILY_SCHEMA = (
     "site_id bigint, unit_id bigint, sale_day date, quantity_sold decimal(38,3), gross_revenue decimal(38,4), "
     "sale_month date"
 )
-MARK_FILE = "_loaded_mark.json"
-
-
-def _read_mark(table_dir: str) -> dt.datetime | None:
-    path = os.path.join(table_dir, MARK_FILE)
-    if not os.path.exists(path):
-        return None
-    with open(path, encoding="utf-8") as fh:
-        return dt.datetime.fromisoformat(json.load(fh)["loaded_at"])
-
-
-def _write_mark(table_dir: str, mark: dt.datetime) -> None:
-    tmp = os.path.join(table_dir, MARK_FILE + ".tmp")
-    with open(tmp, "w", encoding="utf-8") as fh:
-        json.dump({"loaded_at": mark.isoformat()}, fh)
-    os.replace(tmp, os.path.join(table_dir, MARK_FILE))
 
 
 def refresh_unit_daily_sales(stock_movement: DataFrame, table_dir: str, movement_type: int = 150) -> DataFrame:
     """Bring the table up to date with movements loaded since the mark; returns the whole table."""
-    spark: SparkSession = stock_movement.sparkSession
-    mark = _read_mark(table_dir)
+    mark = table_state(table_dir)["mark"]
     sales = stock_movement.where(F.col("movement_type") == movement_type)
-    fresh = stock_movement if mark is None else stock_movement.where(
-        F.col("loaded_at") > F.lit(mark.isoformat(sep=" ")).cast("timestamp_ntz"))
-    stats = fresh.agg(F.max("loaded_at").alias("mark")).first()
-    new_mark = stats["mark"]
-    if new_mark is not None:
-        touched = (
-            fresh.where(F.col("movement_type") == movement_type)
-            .select("site_id", day_of("moved_at").alias("sale_day")).distinct()
-        )
+    fresh = sales if mark is None else sales.where(F.col("loaded_at") > ts_literal(mark))
+    seen = fresh.agg(F.max("loaded_at").alias("mark"), F.min("moved_at").alias("first"),
+                     F.max("moved_at").alias("last")).first()
+    if seen["mark"] is not None:
+        month = F.trunc("sale_day", "month")
+        touched = fresh.select("site_id", day_of("moved_at").alias("sale_day")).distinct().withColumn("sale_month", month)
+        # The bounds as literals let the scan skip files and row groups of other days.
+        first, last = (dt.datetime.combine(seen[k].date(), dt.time()) for k in ("first", "last"))
         recomputed = (
-            sales.withColumn("sale_day", day_of("moved_at"))
+            sales.where((F.col("moved_at") >= ts_literal(first)) & (F.col("moved_at") < ts_literal(last + dt.timedelta(1))))
+            .withColumn("sale_day", day_of("moved_at"))
             .join(touched, ["site_id", "sale_day"], "left_semi")
             .groupBy("site_id", "unit_id", "sale_day")
             .agg(neg_sum("quantity", QTY).alias("quantity_sold"),
                  neg_sum("gross_amount", MONEY).alias("gross_revenue"))
-            .withColumn("sale_month", F.trunc("sale_day", "month"))
-            .select("site_id", "unit_id", "sale_day", "quantity_sold", "gross_revenue", "sale_month")
+            .withColumn("sale_month", month)
         )
-        os.makedirs(table_dir, exist_ok=True)
-        _replace_pairs(recomputed, touched, table_dir)
-        _write_mark(table_dir, new_mark)
-    return read_table(spark, table_dir, UNIT_DAILY_SCHEMA).select(
+        create_table(table_dir)
+        replace_rows(recomputed, touched, table_dir, "sale_month", seen["mark"].isoformat())
+    return read_table(stock_movement.sparkSession, table_dir, UNIT_DAILY_SCHEMA).select(
         "site_id", "unit_id", "sale_day", "quantity_sold", "gross_revenue")
-
-
-def _replace_pairs(recomputed: DataFrame, touched: DataFrame, table_dir: str) -> None:
-    """Rewrite the touched month partitions with the touched (site, day) pairs replaced whole."""
-    spark = recomputed.sparkSession
-    checkpoint_root(spark)
-    current = read_table(spark, table_dir, UNIT_DAILY_SCHEMA)
-    months = touched.select(F.trunc("sale_day", "month").alias("sale_month")).distinct()
-    kept = current.join(months, "sale_month", "left_semi").join(touched, ["site_id", "sale_day"], "left_anti")
-    fresh = kept.unionByName(recomputed.select(*current.columns)).checkpoint()
-    (fresh.repartition("sale_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("sale_month").parquet(table_dir))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gondola.functions.dates import day_of, in_period
 from gondola.operators.aggregates import MONEY, QTY, neg_sum
-from gondola.streaming.tables import upsert_day_partitions
+from gondola.streaming.tables import create_table, replace_rows
 
 MOVEMENT_SCHEMA = (
     "movement_id bigint, site_id bigint, unit_id bigint, movement_type int, moved_at timestamp_ntz, "
@@ -27,19 +27,24 @@ DAILY_SCHEMA = (
     "gross_revenue decimal(38,4), sale_month date"
 )
 PARTIAL_SCHEMA = (
-    "period_key string, site_id bigint, unit_id bigint, _qty decimal(38,3), _gross decimal(38,4), "
+    "site_group int, site_id bigint, unit_id bigint, _qty decimal(38,3), _gross decimal(38,4), "
     "_tax decimal(38,4), _net decimal(38,4), _cost decimal(38,4), _margin decimal(38,4)"
 )
 
 
-def movement_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stock movements as a stream, reading the landing folder's files oldest first."""
-    return (
-        spark.readStream.schema(MOVEMENT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(landing_dir)
-    )
+# Parts in which the sums of an open period are stored; each batch rewrites those that it touches.
+SITE_GROUPS = 64
+
+
+def movement_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stock movements as a stream, reading the landing folder's files oldest first.
+
+    ``files_per_trigger`` bounds a batch; without it a batch takes all files there are.
+    """
+    reader = spark.readStream.schema(MOVEMENT_SCHEMA).option("latestFirst", "false")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
@@ -83,12 +88,13 @@ def daily_sales_updates(stream: DataFrame, movement_type: int = 150) -> DataFram
 def maintain_daily_sales(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Keep a month-partitioned daily sales table current; late rows restate their own day."""
     _use_rocksdb(stream.sparkSession)
+    create_table(table_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read three times by the upsert; keep it rather than re-run the stateful step.
+        # The update reads the batch several times; keep it rather than re-run the stateful step.
         monthly = batch.withColumn("sale_month", F.trunc("sale_day", "month")).persist()
         try:
-            upsert_day_partitions(monthly, table_dir, ["site_id", "sale_day"], "sale_month")
+            replace_rows(monthly, monthly.select("site_id", "sale_day", "sale_month"), table_dir, "sale_month")
         finally:
             monthly.unpersist()
 
@@ -106,7 +112,7 @@ def period_partials(stream: DataFrame, start, end, movement_type: int = 150) ->
     """Running plain sums of the report measures per (site, unit) for one open period."""
     return (
         stream.where((F.col("movement_type") == movement_type) & in_period("moved_at", start, end))
-        .groupBy(F.lit("period").alias("period_key"), "site_id", "unit_id")
+        .groupBy(F.pmod(F.xxhash64("site_id"), F.lit(SITE_GROUPS)).cast("int").alias("site_group"), "site_id", "unit_id")
         .agg(
             F.sum("quantity").cast(QTY).alias("_qty"),
             F.sum("gross_amount").cast(MONEY).alias("_gross"),
@@ -122,11 +128,12 @@ def period_partials(stream: DataFrame, start, end, movement_type: int = 150) ->
 def maintain_period_partials(stream: DataFrame, table_dir: str, checkpoint_dir: str, start, end) -> StreamingQuery:
     """Keep the per-(site, unit) partial sums of an open period current in a table."""
     _use_rocksdb(stream.sparkSession)
+    create_table(table_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         kept = batch.persist()
         try:
-            upsert_day_partitions(kept, table_dir, ["period_key", "site_id", "unit_id"], "period_key")
+            replace_rows(kept, kept.select("site_group", "site_id", "unit_id"), table_dir, "site_group")
         finally:
             kept.unpersist()
 

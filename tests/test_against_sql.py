@@ -26,7 +26,7 @@ CASES = [
     (jobs.filter_valid_on_day, sql.ATTRIBUTES_VALID_ON_DAY_SQL),
     (jobs.filter_period, sql.MOVEMENTS_OF_PERIOD_SQL),
     (jobs.filter_in_list, sql.RECEIPT_LINES_OF_SITES_SQL),
-    (jobs.filter_equals, sql.MAIN_SUPPLIER_ATTRIBUTES_SQL),
+    (jobs.filter_equals, sql.UNKNOWN_SUPPLIER_ATTRIBUTES_SQL),
     (jobs.join_inner_multiway, sql.SALES_WITH_SUPPLIER_ROWS_SQL),
     (jobs.join_effective_dated, sql.ARTICLE_SUPPLIER_ON_DAY_SQL),
     (jobs.join_correlated_sum, sql.ORDERED_QTY_PER_LINE_SQL),

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from gondola.extract import batch
+from gondola.extract.parameterized import parameterized_extract
 from gondola.extract.sql import QueryError, parameterized_query, sql_extract
 from gondola.sources.queries import load_catalog
 
@@ -89,7 +90,7 @@ def test_batch_records_failures_and_resumes(spark, links_view, tmp_out):
     assert summary["broken"].status == "failed" and summary["broken"].output_path is None
     assert "broken" in summary["broken"].error
     assert summary["all_links"].status == "ok" and summary["all_links"].row_count == 3
-    books = sorted(f for f in os.listdir(os.path.join(out, "all_links")) if f.endswith(".xlsx"))
+    books = sorted(f for f in os.listdir(os.path.join(out, "r1", "all_links")) if f.endswith(".xlsx"))
     assert len(books) == 2 and books[0].startswith("all_links_part_1_")
     assert summary["links"].row_count == 2 and summary["accents"].row_count == 1
     assert os.path.exists(os.path.join(out, "summary_r1.csv"))
@@ -97,7 +98,7 @@ def test_batch_records_failures_and_resumes(spark, links_view, tmp_out):
     again = {r.query_name: r for r in batch.batch_extract_resume(spark, folder, out, "r1", AS_OF, cap=2).collect()}
     assert again["all_links"].output_path == summary["all_links"].output_path
     assert again["broken"].status == "failed"
-    assert not any(e.startswith("_staging") for e in os.listdir(out))
+    assert not any(e.startswith("_staging") for e in os.listdir(os.path.join(out, "r1")))
 
 
 def test_selected_extract_missing_and_repeats(spark, links_view, tmp_out):
@@ -109,4 +110,50 @@ def test_selected_extract_missing_and_repeats(spark, links_view, tmp_out):
     assert set(rows) == {"links", "Links", "nothing"}
     assert rows["links"].status == "ok"
     assert rows["Links"].status == "missing" and "Links" in rows["Links"].error
-    assert sorted(os.listdir(out)) == ["links", "summary_s1.csv"]
+    assert sorted(os.listdir(out)) == ["s1", "summary_s1.csv"]
+    assert os.listdir(os.path.join(out, "s1")) == ["links"]
+
+
+def test_runs_add_up_in_one_folder_and_resume_only_themselves(spark, links_view, tmp_out):
+    folder, out = os.path.join(tmp_out, "queries"), os.path.join(tmp_out, "out")
+    _catalog(folder)
+    june = {r.query_name: r for r in batch.batch_extract(spark, folder, out, "june", AS_OF).collect()}
+    with open(os.path.join(folder, "all_links.txt"), "w", encoding="utf-8") as fh:
+        fh.write("SELECT * FROM site_link WHERE site_id = 8")
+    july = {r.query_name: r for r in batch.batch_extract(spark, folder, out, "july", AS_OF).collect()}
+    assert (june["all_links"].row_count, july["all_links"].row_count) == (3, 1)
+    assert os.path.exists(june["all_links"].output_path) and os.path.exists(july["all_links"].output_path)
+    august = {r.query_name: r for r in batch.batch_extract_resume(spark, folder, out, "august", AS_OF).collect()}
+    assert august["all_links"].row_count == 1
+
+
+def test_every_query_file_is_listed_and_errors_stay_whole(spark, links_view, tmp_out):
+    folder = os.path.join(tmp_out, "queries")
+    os.makedirs(folder)
+    for name, text in (("_b.sql", "SELECT 1 AS one"), ("empty.sql", ""), ("wrong.sql", "SELECT nothing_like_it\nFROM site_link")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    rows = {r.query_name: r for r in batch.batch_extract(spark, folder, os.path.join(tmp_out, "out"), "r", AS_OF).collect()}
+    assert {k: r.status for k, r in rows.items()} == {"_b": "ok", "empty": "failed", "wrong": "failed"}
+    assert "nothing_like_it" in rows["wrong"].error and "\n" in rows["wrong"].error
+
+
+def test_lists_in_membership_reach_the_scan(spark, tmp_out):
+    spark.range(20).selectExpr("id AS site_id").write.parquet(f"{tmp_out}/sites")
+    spark.read.parquet(f"{tmp_out}/sites").createOrReplaceTempView("sites")
+    df = parameterized_query(spark, "p", "SELECT * FROM sites WHERE site_id IN (:ids)", {"ids": "array<bigint>"},
+                             {"ids": [3, 5, 3]})
+    assert sorted(r.site_id for r in df.collect()) == [3, 5]
+    assert "In(site_id, [3,5])" in df._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("file_format", ["xlsx", "csv", "json"])
+def test_parameterized_extract_formats(spark, links_view, tmp_out, file_format):
+    text, kinds = "SELECT * FROM site_link WHERE site_id IN (:ids)", {"ids": "array<bigint>"}
+    out = os.path.join(tmp_out, file_format)
+    row = parameterized_extract(spark, "p", text, kinds, {"ids": [7]}, out, file_format).first()
+    assert (row.status, row.row_count, row.output_path, row.error) == ("ok", 2, out, None)
+    assert any(f.endswith(f".{file_format}") for f in os.listdir(out))
+    failed = parameterized_extract(spark, "p", text, kinds, {"ids": ["7"]}, out + "-none", file_format).first()
+    assert (failed.status, failed.row_count, failed.output_path) == ("failed", 0, None)
+    assert not os.path.exists(out + "-none")

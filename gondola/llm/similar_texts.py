@@ -18,6 +18,8 @@ TOKENS = 128
 SMALL_BUCKET = 100
 BLOCK_ROWS = 1000
 BLOCK_SHINGLES = 4_000_000
+# Links that a task holds before it reduces them to one for each member.
+FOLD_LINKS = 200_000
 _FACTORS = (mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1))[:, None]
 
 
@@ -65,6 +67,13 @@ def _in_blocks(rows: DataFrame, group: str, member: str, blocks: Column) -> Data
             .drop("_blocks", "_other"))
 
 
+def _to_first(n: int, left: list[np.ndarray], right: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The same groups with one link from each member to the group's first."""
+    label = smallest_labels(n, np.concatenate(left), np.concatenate(right))
+    moved = np.flatnonzero(label != np.arange(n))
+    return moved, label[moved]
+
+
 def _similar_in_buckets(limit: float):
     """Links from each member of a bucket to the first member that it hangs together with, by sampled tokens."""
 
@@ -83,11 +92,13 @@ def _similar_in_buckets(limit: float):
                 near = rows[(tokens[rows] == tokens[rows + step]).mean(1) >= limit]
                 left.append(near)
                 right.append(near + step)
+                if sum(map(len, left)) > FOLD_LINKS:
+                    moved, first = _to_first(bucket.size, left, right)
+                    left, right = [moved], [first]
             if left:
-                label = smallest_labels(bucket.size, np.concatenate(left), np.concatenate(right))
-                moved = np.flatnonzero(label != np.arange(label.size))
+                moved, first = _to_first(bucket.size, left, right)
                 yield from pa.table({"a": table["key"].take(pa.array(moved)),
-                                     "b": table["key"].take(pa.array(label[moved]))}).to_batches()
+                                     "b": table["key"].take(pa.array(first))}).to_batches()
 
     return compare
 
@@ -141,16 +152,26 @@ def _exact_links(similarity: float):
                 near = similar_pairs(own, similarity)
                 if crossing[start]:
                     near &= block[start:end, None] != block[None, start:end]
-                links = near @ copies[start:end]
-                a, b = np.nonzero(np.triu(near))
-                label = smallest_labels(end - start, a, b)
-                out += [(keys[start + i], keys[start + label[i]], int(links[i])) for i in np.flatnonzero(links)]
+                links = [int(copies[start:end][row].sum()) for row in near]
+                label = first_linked(near)
+                out += [(keys[start + i], keys[start + label[i]], links[i]) for i in np.flatnonzero(links)]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out, strict=True)], names=["a", "b", "links"])
 
     return compare
 
 
+def first_linked(near: np.ndarray) -> np.ndarray:
+    """For every row of a symmetric matrix of links, the first row that links lead to."""
+    label = np.full(len(near), -1)
+    for i in range(len(near)):
+        reached = np.array([i]) if label[i] < 0 else np.zeros(0, int)
+        while reached.size:
+            label[reached] = i
+            reached = np.flatnonzero(near[reached].any(0) & (label < 0))
+    return label
+
+
 def similar_pairs(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     """Matrix of the pairs with at least this Jaccard similarity, by counting shared elements."""
     n = len(sets)
@@ -159,7 +180,7 @@ def similar_pairs(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = uses[column] > 1
     owner, column = owner[shared], column[shared]
-    common = np.zeros((n, n), np.float64)
+    common = np.zeros((n, n), np.float32)
     if column.size:
         column = np.unique(column, return_inverse=True)[1]
         order = np.argsort(column, kind="stable")
@@ -170,7 +191,9 @@ def similar_pairs(sets: list[np.ndarray], similarity: float) -> np.ndarray:
             part = np.zeros((n, min(width, int(column[-1]) + 1 - first)), np.float32)
             part[owner[low:high], column[low:high] - first] = 1
             common += part @ part.T
-    near = common >= similarity * (sizes[:, None] + sizes[None] - common) - 1e-9
+    near = np.zeros((n, n), bool)
+    for i, row in enumerate(common):
+        near[i] = row >= similarity * (sizes[i] + sizes - row.astype(np.float64)) - 1e-9
     np.fill_diagonal(near, False)
     return near
 
@@ -196,10 +219,13 @@ def similar_classes(docs: DataFrame, similarity: float = 0.8, width: int = 5, re
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(t.as_py(), width) for t in batch.column("text")]
-            flat = np.concatenate([sample_tokens(s) for s in sets]) if sets else np.zeros(0, np.int32)
-            tokens = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * TOKENS), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array([s.size for s in sets], pa.int64()), tokens],
+            sizes, flat = np.zeros(batch.num_rows, np.int64), np.zeros((batch.num_rows, TOKENS), np.int32)
+            for i, text in enumerate(batch.column("text")):
+                found = shingle_set(text.as_py(), width)
+                sizes[i], flat[i] = found.size, sample_tokens(found)
+            ends = np.arange(batch.num_rows + 1, dtype=np.int32) * TOKENS
+            tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(sizes), tokens],
                                              names=["key", "n_shingles", "tokens"])
 
     keyed = docs.where(worded).select("doc_id", "text", text_key(F.col("text")).alias("key"))
@@ -213,7 +239,7 @@ def similar_classes(docs: DataFrame, similarity: float = 0.8, width: int = 5, re
                          .join(texts.withColumnRenamed("key", "node"), "node"))
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
             found = pa.array([shingle_set(t.as_py(), width).tobytes() for t in batch.column("text")], pa.binary())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("key", "root", "copies", "blocks")), found],
                                              names=["key", "root", "copies", "blocks", "found"])

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from gondola import catalog
 from gondola.extract import batch
 from gondola.extract.parameterized import parameterized_extract as run_parameterized_extract
+from gondola.extract.schedule import scheduled_extract as run_schedule
 from gondola.extract.sql import parameterized_query as run_parameterized
 from gondola.extract.sql import sql_extract as run_sql
 from gondola.functions.charset import decode_utf8_or_latin1
 from gondola.functions.dates import truncate_to_day
 from gondola.functions.values import null_default
 from gondola.operators import aggregates, filters, hierarchy, joins, lookups
-from gondola.plans import approx, audits, links, receipts, sales
+from gondola.plans import approx, audits, closing, links, receipts, sales
 from gondola.session import scratch_dir
 from gondola.sinks import export, parts
 from gondola.sources.storage import spark_path
@@ -48,6 +49,12 @@ RECEIPT_SITES = [
     5125, 1519, 7277, 5679, 1370, 4814, 7816, 7732, 6583, 1165, 788, 1251, 1797, 7062, 3804,
     8927, 911, 1114, 3242, 3379, 5045, 7210, 5736, 282, 5154, 5147, 444, 1172,
 ]
+# Parameters of the yearly review of closed periods.
+REVIEW_PERIOD = ("01/01/2023", "01/10/2025")
+REVIEW_DAY = dt.date(2025, 10, 17)
+CLOSED_YEAR = ("01/01/2024", "01/01/2025")
+CLOSED_AT = dt.date(2025, 1, 2)
+RUN_DAYS = (dt.date(2025, 8, 1), dt.date(2025, 9, 1), dt.date(2025, 10, 1))
 EXPORT_CAP = parts.DEFAULT_CAP
 RUN_STAMP = "20250615_103000"
 
@@ -375,6 +382,33 @@ def vendor_code_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.vendor_code_conflicts(read_table(spark, base_dir, "vendor_master"))
 
 
+# ---- closed periods ---------------------------------------------------------------
+
+def receipt_line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Receipt lines without stored repeats."""
+    return receipts.receipt_line_dedup(read_table(spark, base_dir, "receipt_line"))
+
+
+def stock_ledger_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly stock ledger per site and unit."""
+    return closing.stock_ledger_monthly(read_table(spark, base_dir, "stock_movement"))
+
+
+def sales_margin_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales that the sales report drops or multiplies, per site."""
+    return closing.sales_margin_reconciliation(Tables(spark, base_dir), *REVIEW_PERIOD, REVIEW_DAY)
+
+
+def closing_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Why the revenue of the closed year differs when reported again."""
+    return closing.closing_restatement(Tables(spark, base_dir), *CLOSED_YEAR, CLOSED_AT, REVIEW_DAY)
+
+
+def vendor_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deliveries and sales per supplier number over the review period."""
+    return closing.vendor_scorecard(Tables(spark, base_dir), *REVIEW_PERIOD, REVIEW_DAY)
+
+
 # ---- approximate statistics -------------------------------------------------------
 
 def approx_distinct_units_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -506,3 +540,20 @@ def selected_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Summary of a batch run in its saved column order."""
     return batch.run_summary(batch_extract(spark, base_dir))
+
+
+def scheduled_extract(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Active links of each run day, and daily sales and receipts of the month before it, each in its own format."""
+    t = Tables(spark, base_dir)
+
+    def month_before(day: dt.date) -> tuple[dt.date, dt.date]:
+        end = day.replace(day=1)
+        return (end - dt.timedelta(1)).replace(day=1), end
+
+    extracts = {
+        "active_links": ("xlsx", lambda day: links.active_links_all_sites(t.site_link, day)),
+        "daily_sales": ("csv", lambda day: sales.daily_sales_by_site(
+            filters.filter_period(t.stock_movement, "moved_at", *month_before(day)))),
+        "receipts": ("json", lambda day: filters.filter_period(t.receipt, "received_at", *month_before(day))),
+    }
+    return run_schedule(spark, RUN_DAYS, extracts, out_dir or scratch_dir(spark, "schedule"))

@@ -464,3 +464,99 @@ JOIN article_attribute t ON t.article_id = u.article_id AND t.attr_class = 'CNUF
  AND CAST(t.valid_from AS DATE) <= m.day AND CAST(t.valid_to AS DATE) >= m.day
 GROUP BY m.site_id, s.section_id, t.attr_value
 """
+
+RECEIPT_LINES_ONCE_SQL = "SELECT DISTINCT * FROM receipt_line"
+
+STOCK_LEDGER_SQL = """
+WITH s AS (
+  SELECT site_id, unit_id, CAST(date_trunc('month', moved_at) AS DATE) AS month, SUM(quantity) AS change,
+         SUM(CASE WHEN movement_type = 1 THEN quantity ELSE 0 END) AS received,
+         SUM(CASE WHEN movement_type = 2 THEN quantity ELSE 0 END) AS returned,
+         SUM(CASE WHEN movement_type = 17 THEN quantity ELSE 0 END) AS transferred,
+         SUM(CASE WHEN movement_type = 50 THEN quantity ELSE 0 END) AS inventory,
+         SUM(CASE WHEN movement_type IN (150, 151) THEN quantity ELSE 0 END) AS sold,
+         SUM(CASE WHEN movement_type NOT IN (1, 2, 17, 50, 150, 151) THEN quantity ELSE 0 END) AS other
+  FROM (SELECT DISTINCT * FROM stock_movement) GROUP BY ALL)
+SELECT s.site_id, s.unit_id, s.month,
+       CAST(COALESCE((SELECT SUM(e.change) FROM s e WHERE e.site_id = s.site_id AND e.unit_id = s.unit_id
+                      AND e.month < s.month), 0) AS DECIMAL(38,3)) AS opening_qty,
+       CAST(received AS DECIMAL(38,3)) AS received_qty, CAST(returned AS DECIMAL(38,3)) AS returned_qty,
+       CAST(transferred AS DECIMAL(38,3)) AS transferred_qty, CAST(inventory AS DECIMAL(38,3)) AS inventory_qty,
+       CAST(sold AS DECIMAL(38,3)) AS sold_qty, CAST(other AS DECIMAL(38,3)) AS other_qty,
+       CAST((SELECT SUM(e.change) FROM s e WHERE e.site_id = s.site_id AND e.unit_id = s.unit_id
+             AND e.month <= s.month) AS DECIMAL(38,3)) AS closing_qty
+FROM s
+"""
+
+_REVIEW_DAY = f"DATE '{jobs.REVIEW_DAY}'"
+_REVIEW_START, _REVIEW_END, _CLOSED_START, _CLOSED_END = (_ts(x) for x in (*jobs.REVIEW_PERIOD, *jobs.CLOSED_YEAR))
+
+
+def _sections_on(day: str) -> str:
+    return f"(WITH RECURSIVE {_TREE.replace(_DAY, day)} SELECT article_id, node_id FROM ancestors WHERE level = 4)"
+
+
+SALES_RECONCILIATION_SQL = f"""
+WITH sections AS {_sections_on(_REVIEW_DAY)},
+suppliers AS (SELECT article_id, COUNT(*) AS n FROM article_attribute
+              WHERE attr_class = 'CNUF' AND {_VALID_ON_DAY.replace(_DAY, _REVIEW_DAY)} GROUP BY article_id),
+judged AS (
+  SELECT m.site_id, COALESCE(m.gross_amount, 0) AS gross, p.n,
+         CASE WHEN u.unit_id IS NULL THEN 'no_unit' WHEN a.article_id IS NULL THEN 'no_article'
+              WHEN p.n IS NULL THEN 'no_supplier' WHEN s.node_id IS NULL THEN 'no_section'
+              WHEN p.n > 1 THEN 'multiplied' ELSE 'reported' END AS outcome
+  FROM stock_movement m LEFT JOIN article_unit u ON u.unit_id = m.unit_id
+  LEFT JOIN article a ON a.article_id = u.article_id LEFT JOIN suppliers p ON p.article_id = u.article_id
+  LEFT JOIN sections s ON s.article_id = u.article_id
+  WHERE m.movement_type = 150 AND m.moved_at >= {_REVIEW_START} AND m.moved_at < {_REVIEW_END})
+SELECT site_id, outcome, COUNT(*)::BIGINT AS movement_count, CAST(-SUM(gross) AS DECIMAL(38,4)) AS stored_revenue,
+       CAST(CASE WHEN outcome IN ('multiplied', 'reported') THEN -SUM(gross * n) ELSE 0 END AS DECIMAL(38,4)) AS reported_revenue
+FROM judged GROUP BY site_id, outcome
+"""
+
+CLOSING_RESTATEMENT_SQL = f"""
+WITH old AS {_sections_on(f"DATE '{jobs.CLOSED_AT}'")}, new AS {_sections_on(_REVIEW_DAY)},
+sales AS (
+  SELECT m.site_id, -COALESCE(m.gross_amount, 0) AS revenue, m.loaded_at < TIMESTAMP '{jobs.CLOSED_AT} 00:00:00' AS on_time,
+         o.node_id AS old_id, n.node_id AS new_id
+  FROM (SELECT DISTINCT * FROM stock_movement) m JOIN article_unit u ON u.unit_id = m.unit_id
+  LEFT JOIN old o ON o.article_id = u.article_id LEFT JOIN new n ON n.article_id = u.article_id
+  WHERE m.movement_type = 150 AND m.moved_at >= {_CLOSED_START} AND m.moved_at < {_CLOSED_END}),
+places AS (SELECT site_id, old_id AS section_id FROM sales WHERE old_id IS NOT NULL
+           UNION SELECT site_id, new_id FROM sales WHERE new_id IS NOT NULL)
+SELECT p.site_id, p.section_id,
+       CAST(COALESCE(SUM(revenue) FILTER (WHERE old_id = section_id AND on_time), 0) AS DECIMAL(38,4)) AS closed_revenue,
+       CAST(COALESCE(SUM(revenue) FILTER (WHERE old_id = section_id AND NOT on_time), 0) AS DECIMAL(38,4)) AS late_revenue,
+       CAST(COALESCE(SUM(revenue) FILTER (WHERE new_id = section_id AND old_id IS DISTINCT FROM section_id), 0)
+          - COALESCE(SUM(revenue) FILTER (WHERE old_id = section_id AND new_id IS DISTINCT FROM section_id), 0)
+            AS DECIMAL(38,4)) AS reclassified_revenue,
+       CAST(COALESCE(SUM(revenue) FILTER (WHERE new_id = section_id), 0) AS DECIMAL(38,4)) AS current_revenue
+FROM places p JOIN sales s ON s.site_id = p.site_id AND (old_id = section_id OR new_id = section_id)
+GROUP BY p.site_id, p.section_id
+"""
+
+VENDOR_SCORECARD_SQL = f"""
+WITH delivered AS (
+  SELECT v.vendor_code, COUNT(*) AS n,
+         COUNT(*) FILTER (WHERE CAST(r.received_at AS DATE) > CAST(r.due_at AS DATE)) AS late
+  FROM receipt r JOIN vendor_master v ON v.vendor_id = r.vendor_id
+  WHERE r.received_at >= {_REVIEW_START} AND r.received_at < {_REVIEW_END} GROUP BY v.vendor_code),
+bought AS (
+  SELECT v.vendor_code, SUM({_PURCHASE_VALUE}) AS value
+  FROM (SELECT DISTINCT * FROM receipt_line) l JOIN receipt r ON r.receipt_id = l.receipt_id
+  JOIN vendor_master v ON v.vendor_id = r.vendor_id
+  WHERE r.received_at >= {_REVIEW_START} AND r.received_at < {_REVIEW_END} GROUP BY v.vendor_code),
+sold AS (
+  SELECT t.attr_value, -SUM(COALESCE(gross_amount, 0)) AS revenue,
+         -SUM(COALESCE(gross_amount, 0) - COALESCE(tax_amount, 0) - COALESCE(cost_amount, 0)) AS margin
+  FROM (SELECT DISTINCT * FROM stock_movement) m JOIN article_unit u ON u.unit_id = m.unit_id
+  JOIN (SELECT DISTINCT article_id, attr_value FROM article_attribute
+        WHERE attr_class = 'CNUF' AND {_VALID_ON_DAY.replace(_DAY, _REVIEW_DAY)}) t ON t.article_id = u.article_id
+  WHERE m.movement_type = 150 AND m.moved_at >= {_REVIEW_START} AND m.moved_at < {_REVIEW_END} GROUP BY t.attr_value)
+SELECT c.vendor_code, COALESCE(d.n, 0)::BIGINT AS receipt_count, COALESCE(d.late, 0)::BIGINT AS late_count,
+       CAST(COALESCE(b.value, 0) AS DECIMAL(38,10)) AS purchase_value,
+       CAST(COALESCE(s.revenue, 0) AS DECIMAL(38,4)) AS gross_revenue,
+       CAST(COALESCE(s.margin, 0) AS DECIMAL(38,4)) AS net_margin
+FROM (SELECT DISTINCT vendor_code FROM vendor_master) c LEFT JOIN delivered d ON d.vendor_code = c.vendor_code
+LEFT JOIN bought b ON b.vendor_code = c.vendor_code LEFT JOIN sold s ON s.attr_value = c.vendor_code
+"""

@@ -184,11 +184,15 @@ def ancestor_at_level(hierarchy_link: DataFrame, as_of, hierarchy_id: int = 1) -
     faulty path pass two nodes of one level, the nearest one is kept.
     """
     spark = hierarchy_link.sparkSession
+    checkpoint_root(spark)
     key = (id(spark), _input_key(hierarchy_link), str(as_of), hierarchy_id)
     if key not in _ANCESTORS:
         links = chosen_links(hierarchy_link, as_of, hierarchy_id).checkpoint()
-        closure = _walk(links, [])
-        _ANCESTORS[key] = _levels_from_closure(closure, links, []).checkpoint()
+        found = _levels_from_closure(_walk(links, []), links, []).checkpoint()
+        # Without files, as from a database, a change of the tree could not be noticed.
+        if not hierarchy_link.inputFiles():
+            return found
+        _ANCESTORS[key] = found
     return _ANCESTORS[key]
 
 

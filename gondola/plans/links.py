@@ -29,9 +29,3 @@ def active_links_all_sites(site_link: DataFrame, as_of) -> DataFrame:
 def active_links_report(site_link: DataFrame, site_id: int, as_of) -> DataFrame:
     """Count and date span of one site's active links: at most one row."""
     return active_links_all_sites(site_link.where(F.col("site_id") == int(site_id)), as_of)
-
-
-def active_links_for_sites(site_link: DataFrame, site_ids, as_of) -> DataFrame:
-    """Active-link rows for each listed site (a site listed twice gives one row)."""
-    ids = sorted({int(s) for s in site_ids})
-    return active_links_all_sites(site_link.where(F.col("site_id").isin(ids)), as_of)

@@ -61,6 +61,11 @@ RECEIPT_DISPLAY_HEADERS = {
 }
 
 
+def receipt_line_dedup(receipt_line: DataFrame) -> DataFrame:
+    """Each receipt line once: rows equal in every column, nulls included, are repeats."""
+    return receipt_line.distinct()
+
+
 def valued_lines(receipt_line: DataFrame, receipt: DataFrame, vendor_master: DataFrame) -> DataFrame:
     """Receipt lines inner-joined to their header and vendor, with prices extended and valued."""
     head = receipt.select("receipt_id", "order_id", "order_code", "vendor_id", "movement_type",

@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gondola.sources.storage import shown_path
+
 RETAIL_TABLES = (
     "stock_movement",
     "site_link",
@@ -24,21 +26,20 @@ RETAIL_TABLES = (
 
 
 # Schemas already inferred in this process, by application, path and the
-# path's modification stamp.  Inferring a Parquet schema runs a Spark job per
+# modification stamp of its folders.  Inferring a Parquet schema runs a Spark job per
 # read; a run reads the same tables in many reports, so later reads pass the
 # known schema instead.  Adding or replacing files changes the stamp.
 _SCHEMAS: dict[tuple, StructType] = {}
 
 
 def _stamp(path: str):
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in local:
-        return None
-    try:
-        st = os.stat(local)
-    except OSError:
+    """Modification times of the table's file or of all its folders; null for what is not a mounted path."""
+    local = shown_path(path)
+    if "://" in local or not os.path.exists(local):
         return None
-    return (st.st_mtime_ns, st.st_size)
+    if os.path.isfile(local):
+        return os.stat(local).st_mtime_ns, os.stat(local).st_size
+    return tuple(sorted((folder, os.stat(folder).st_mtime_ns) for folder, _, _ in os.walk(local)))
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -60,6 +60,11 @@ CASES = [
     (jobs.hierarchy_integrity_audit, sql.HIERARCHY_PLACEMENT_ISSUES_SQL),
     (jobs.sales_margin_closing_periods, sql.SALES_MARGIN_CLOSING_PERIODS_SQL),
     (jobs.sales_margin_point_in_time, sql.SALES_POINT_IN_TIME_SQL),
+    (jobs.receipt_line_dedup, sql.RECEIPT_LINES_ONCE_SQL),
+    (jobs.stock_ledger_monthly, sql.STOCK_LEDGER_SQL),
+    (jobs.sales_margin_reconciliation, sql.SALES_RECONCILIATION_SQL),
+    (jobs.closing_restatement, sql.CLOSING_RESTATEMENT_SQL),
+    (jobs.vendor_scorecard, sql.VENDOR_SCORECARD_SQL),
 ]
 
 

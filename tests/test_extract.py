@@ -7,10 +7,12 @@ import os
 
 import pytest
 
+from gondola import jobs
 from gondola.extract import batch
 from gondola.extract.parameterized import parameterized_extract
 from gondola.extract.sql import QueryError, parameterized_query, sql_extract
 from gondola.sources.queries import load_catalog
+from tests.conftest import data_dir
 
 AS_OF = dt.datetime(2025, 6, 15, 10, 30)
 D = dt.datetime
@@ -157,3 +159,15 @@ def test_parameterized_extract_formats(spark, links_view, tmp_out, file_format):
     failed = parameterized_extract(spark, "p", text, kinds, {"ids": ["7"]}, out + "-none", file_format).first()
     assert (failed.status, failed.row_count, failed.output_path) == ("failed", 0, None)
     assert not os.path.exists(out + "-none")
+
+
+def test_schedule_repeats_without_touching_earlier_files(spark, tmp_out):
+    def total(folder):
+        return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(folder) for f in names}
+
+    first = jobs.scheduled_extract(spark, data_dir("sf0.001"), tmp_out).collect()
+    files = total(tmp_out)
+    again = jobs.scheduled_extract(spark, data_dir("sf0.001"), f"file:{tmp_out}").collect()
+    assert len(first) == 9 and all(r.status == "ok" and os.path.isdir(r.output_path) for r in first + again)
+    assert [r.row_count for r in first] == [r.row_count for r in again] and sum(r.row_count for r in first) > 0
+    assert files.items() <= total(tmp_out).items()

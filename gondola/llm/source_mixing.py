@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gondola.llm.common import cut_lineage, word_count
+from gondola.llm.common import cut_lineage, shared_folder, word_count
 from gondola.llm.text_features import add_probabilities, bounded_sample, feature_indices, fit_softmax
 
 
@@ -102,19 +103,23 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     classifier's prior.  Repeated rows get the same numbers.  Without labelled
     documents all domains are equally likely.
     """
-    docs = docs.drop("posteriors", "n_tokens", "rate", "copies")
+    docs = docs.drop("posteriors", "n_tokens", "rate", "copies", "_chance")
     domains = list(targets)
     kept = [domains.index(d) for d in whole]
     weights = fit_domains(docs, labelled, domains, training_rows)
-    judged = add_probabilities(docs, weights, "posteriors").withColumn("n_tokens", word_count(F.col("text")))
-    steps = fit_mixture(cut_lineage(judged.select("n_tokens", "posteriors")), list(targets.values()), kept, max_rate)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            p = _matrix(batch.column("posteriors"))
-            rate = _rates(p, _lowest(p, kept), max_rate, steps) if len(p) else np.zeros(0)
-            yield batch.append_column("rate", pa.array(rate))
-
     chance = F.pmod(F.xxhash64(F.lit("copies"), "doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
-    return (judged.mapInArrow(add, judged.withColumn("rate", F.lit(0.0)).schema)
-            .withColumn("copies", F.floor(F.col("rate") + chance).cast("int")))
+    judged = add_probabilities(docs, weights, "posteriors").withColumns({
+        "n_tokens": word_count(F.col("text")), "_chance": chance})
+    # Every text is judged once; each round of the fit then reads two narrow columns.
+    folder = f"{shared_folder(docs.sparkSession, 'mixing')}/judged"
+    judged.write.parquet(folder)
+    judged = docs.sparkSession.read.schema(judged.schema).parquet(folder)
+    steps = fit_mixture(judged.select("n_tokens", "posteriors"), list(targets.values()), kept, max_rate)
+
+    @F.pandas_udf("double")
+    def rate_of(posteriors: pd.Series) -> pd.Series:
+        p = np.stack(posteriors.to_numpy()) if len(posteriors) else np.zeros((0, len(domains)))
+        return pd.Series(_rates(p, _lowest(p, kept), max_rate, steps))
+
+    return (judged.withColumn("rate", rate_of("posteriors"))
+            .withColumn("copies", F.floor(F.col("rate") + F.col("_chance")).cast("int")).drop("_chance"))

@@ -100,22 +100,6 @@ def in_period(col: Column | str, start, end) -> Column:
     return (c >= period_bound(start)) & (c < period_bound(end))
 
 
-def valid_days_within(valid_from: Column | str, valid_to: Column | str, first_day, last_day) -> Column:
-    """The whole days of a validity that fall in ``[first_day, last_day]``, as an array of dates.
-
-    Exploding it turns "valid on day d" into an equality on ``d``, so rows can be
-    matched to days with a hash join instead of a range join.  Rows not valid
-    on any day of the range (or with a null bound) give an empty array.
-    """
-    start, stop = day_of(valid_from), day_of(valid_to)
-    # greatest/least skip nulls, so a null bound is tested on its own.
-    lo = F.greatest(start, first_day)
-    hi = F.least(stop, last_day)
-    usable = start.isNotNull() & stop.isNotNull() & (lo <= hi)
-    return F.when(usable, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))
-
-
-def period_days(start, end) -> tuple[Column, Column]:
+def period_days(start, end) -> tuple[dt.date, dt.date]:
     """First and last calendar day touched by the half-open period ``[start, end)``."""
-    return (F.to_date(period_bound(start)),
-            F.to_date(period_bound(end) - F.expr("INTERVAL 1 MICROSECOND")))
+    return period_time(start).date(), (period_time(end) - dt.timedelta(microseconds=1)).date()

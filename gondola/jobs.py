@@ -23,7 +23,7 @@ from gondola.extract.sql import sql_extract as run_sql
 from gondola.functions.charset import decode_utf8_or_latin1
 from gondola.functions.dates import truncate_to_day
 from gondola.functions.values import null_default
-from gondola.operators import aggregates, filters, hierarchy, joins, lookups
+from gondola.operators import aggregates, filters, hierarchy, history, joins, lookups
 from gondola.plans import approx, audits, closing, links, receipts, sales
 from gondola.session import scratch_dir
 from gondola.sinks import export, parts
@@ -54,6 +54,8 @@ REVIEW_PERIOD = ("01/01/2023", "01/10/2025")
 REVIEW_DAY = dt.date(2025, 10, 17)
 CLOSED_YEAR = ("01/01/2024", "01/01/2025")
 CLOSED_AT = dt.date(2025, 1, 2)
+# Days that the facts span.
+HISTORY_DAYS = (dt.date(2022, 1, 1), dt.date(2025, 12, 31))
 RUN_DAYS = (dt.date(2025, 8, 1), dt.date(2025, 9, 1), dt.date(2025, 10, 1))
 EXPORT_CAP = parts.DEFAULT_CAP
 RUN_STAMP = "20250615_103000"
@@ -229,6 +231,11 @@ def ancestor_at_level(spark: SparkSession, base_dir: str) -> DataFrame:
     return hierarchy.ancestor_at_level(read_table(spark, base_dir, "hierarchy_link"), AS_OF)
 
 
+def article_classification_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each article's place in the product tree for every day that the facts span, as runs of days."""
+    return history.article_classification_history(read_table(spark, base_dir, "hierarchy_link"), *HISTORY_DAYS)
+
+
 def node_code_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """External codes of the nodes that hold articles on the run day."""
     hl = read_table(spark, base_dir, "hierarchy_link")

@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gondola.functions.dates import valid_days_within, valid_on_day
+from gondola.functions.dates import valid_on_day
 from gondola.operators.joins import BROADCAST_LIMIT_BYTES, measured_bytes
 from gondola.session import checkpoint_root
 
@@ -45,39 +45,18 @@ def pick_one_link(valid: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def chosen_links_per_day(hierarchy_link: DataFrame, days: DataFrame, first_day, last_day,
-                         hierarchy_id: int = 1) -> DataFrame:
-    """Chosen links for each day of ``days`` (column ``day``): ``(day, child_id, child_level, parent_id)``.
-
-    Each link is expanded to the days of ``[first_day, last_day]`` it is valid
-    on, then equi-joined to ``days``: no range join, and the expansion is
-    bounded by the catalogue times the period length.
-    """
-    links = hierarchy_link.where(F.col("hierarchy_id") == hierarchy_id).select(
-        "child_id", "child_level", "parent_id", "valid_from",
-        F.explode(valid_days_within("valid_from", "valid_to", first_day, last_day)).alias("day"),
-    )
-    valid = links.join(days.select("day").distinct(), "day", "left_semi")
-    return pick_one_link(valid, ["day", "child_id"])
-
-
 # Hops walked in one plan before checking for deeper paths: a well-formed tree
 # has levels 1..8, so seven hops reach the root from any article.
 BOUNDED_HOPS = 8
 
 
-def _extend(frontier: DataFrame, up: DataFrame, keys: list[str], n: int) -> DataFrame:
-    cond = frontier.ancestor_id == up._via
-    for k in keys:
-        cond = cond & (frontier[k] == up[k])
-    return frontier.join(up, cond).select(
-        *[frontier[k] for k in keys], "descendant_id",
-        F.col("_next").alias("ancestor_id"), F.lit(n).alias("distance"),
-    )
+def _extend(frontier: DataFrame, up: DataFrame, n: int) -> DataFrame:
+    return frontier.join(up, frontier.ancestor_id == up._via).select(
+        "descendant_id", F.col("_next").alias("ancestor_id"), F.lit(n).alias("distance"))
 
 
-def _walk(edges: DataFrame, keys: list[str]) -> DataFrame:
-    """Transitive closure of ``edges`` (``keys``, child_id, parent_id) with shortest distances.
+def _walk(edges: DataFrame) -> DataFrame:
+    """Transitive closure of ``edges`` (child_id, parent_id) with shortest distances.
 
     Each child has one chosen link, so its ancestors form one path: a row per
     child carries the ancestors ``_a1 .. _a9`` as columns, each added by a left
@@ -92,23 +71,23 @@ def _walk(edges: DataFrame, keys: list[str]) -> DataFrame:
     """
     checkpoint_root(edges.sparkSession)
     up = edges.where(F.col("parent_id").isNotNull()).select(
-        *keys, F.col("child_id").alias("_via"), F.col("parent_id").alias("_next")
+        F.col("child_id").alias("_via"), F.col("parent_id").alias("_next")
     )
     step = F.broadcast(up) if measured_bytes(up) <= BROADCAST_LIMIT_BYTES else up
-    wide = up.select(*keys, F.col("_via").alias("descendant_id"), F.col("_next").alias("_a1"))
+    wide = up.select(F.col("_via").alias("descendant_id"), F.col("_next").alias("_a1"))
     for n in range(2, BOUNDED_HOPS + 2):
-        nxt = step.select(*keys, F.col("_via").alias(f"_a{n - 1}"), F.col("_next").alias(f"_a{n}"))
-        wide = wide.join(nxt, [*keys, f"_a{n - 1}"], "left")
+        nxt = step.select(F.col("_via").alias(f"_a{n - 1}"), F.col("_next").alias(f"_a{n}"))
+        wide = wide.join(nxt, f"_a{n - 1}", "left")
     hops = F.array(*[
         F.struct(F.col(f"_a{n}").alias("ancestor_id"), F.lit(n).alias("distance"))
         for n in range(1, BOUNDED_HOPS + 2)
     ])
     walked = (
-        wide.select(*keys, "descendant_id", F.explode(hops).alias("_hop"))
-        .select(*keys, "descendant_id", "_hop.ancestor_id", "_hop.distance")
+        wide.select("descendant_id", F.explode(hops).alias("_hop"))
+        .select("descendant_id", "_hop.ancestor_id", "_hop.distance")
         .where(F.col("ancestor_id").isNotNull())
     )
-    pair = [*keys, "descendant_id", "ancestor_id"]
+    pair = ["descendant_id", "ancestor_id"]
     walked = walked.checkpoint()
     closure = walked.where(F.col("distance") <= BOUNDED_HOPS).groupBy(*pair).agg(
         F.min("distance").alias("distance"))
@@ -122,7 +101,7 @@ def _walk(edges: DataFrame, keys: list[str]) -> DataFrame:
         closure = closure.unionByName(new).checkpoint()
         n += 1
         new = (
-            _extend(new, up, keys, n + 1)
+            _extend(new, up, n + 1)
             .join(closure, pair, "left_anti")
             .dropDuplicates(pair)
             .checkpoint()
@@ -133,28 +112,28 @@ def _walk(edges: DataFrame, keys: list[str]) -> DataFrame:
 def hierarchy_closure(hierarchy_link: DataFrame, as_of, hierarchy_id: int = 1) -> DataFrame:
     """All (descendant, ancestor) pairs reached through chosen valid links, with distance."""
     links = chosen_links(hierarchy_link, as_of, hierarchy_id)
-    return _walk(links, []).select(
+    return _walk(links).select(
         "descendant_id", "ancestor_id", F.col("distance").cast("int")
     )
 
 
-def _levels_from_closure(closure: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
+def _levels_from_closure(closure: DataFrame, links: DataFrame) -> DataFrame:
     articles = links.where(F.col("child_level") == ARTICLE_LEVEL).select(
-        *keys, F.col("child_id").alias("article_id")
+        F.col("child_id").alias("article_id")
     )
-    node_level = links.select(*keys, F.col("child_id").alias("ancestor_id"),
+    node_level = links.select(F.col("child_id").alias("ancestor_id"),
                               F.col("child_level").alias("level"))
     reached = (
         closure.withColumnRenamed("descendant_id", "article_id")
-        .join(articles, [*keys, "article_id"], "left_semi")
-        .join(node_level, [*keys, "ancestor_id"])
+        .join(articles, "article_id", "left_semi")
+        .join(node_level, "ancestor_id")
         .where(F.col("level").isin(*REPORT_LEVELS))
     )
-    nearest = Window.partitionBy(*keys, "article_id", "level").orderBy("distance", "ancestor_id")
+    nearest = Window.partitionBy("article_id", "level").orderBy("distance", "ancestor_id")
     return (
         reached.withColumn("_rank", F.row_number().over(nearest))
         .where(F.col("_rank") == 1)
-        .select(*keys, "article_id", F.col("level").cast("int"),
+        .select("article_id", F.col("level").cast("int"),
                 F.col("ancestor_id").alias("node_id"))
     )
 
@@ -188,7 +167,7 @@ def ancestor_at_level(hierarchy_link: DataFrame, as_of, hierarchy_id: int = 1) -
     key = (id(spark), _input_key(hierarchy_link), str(as_of), hierarchy_id)
     if key not in _ANCESTORS:
         links = chosen_links(hierarchy_link, as_of, hierarchy_id).checkpoint()
-        found = _levels_from_closure(_walk(links, []), links, []).checkpoint()
+        found = _levels_from_closure(_walk(links), links).checkpoint()
         # Without files, as from a database, a change of the tree could not be noticed.
         if not hierarchy_link.inputFiles():
             return found
@@ -196,18 +175,10 @@ def ancestor_at_level(hierarchy_link: DataFrame, as_of, hierarchy_id: int = 1) -
     return _ANCESTORS[key]
 
 
-def ancestor_at_level_per_day(hierarchy_link: DataFrame, days: DataFrame, first_day, last_day,
-                              hierarchy_id: int = 1) -> DataFrame:
-    """:func:`ancestor_at_level` for every day of ``days`` within ``[first_day, last_day]``."""
-    links = chosen_links_per_day(hierarchy_link, days, first_day, last_day, hierarchy_id).checkpoint()
-    closure = _walk(links, ["day"])
-    return _levels_from_closure(closure, links, ["day"]).checkpoint()
-
-
 def hierarchy_level_check(hierarchy_link: DataFrame, as_of, hierarchy_id: int = 1) -> DataFrame:
     """Objects whose stored level differs from their depth below the root (null when the walk breaks)."""
     links = chosen_links(hierarchy_link, as_of, hierarchy_id)
-    closure = _walk(links, [])
+    closure = _walk(links)
     roots = links.where(F.col("parent_id").isNull()).select(F.col("child_id").alias("ancestor_id"))
     # Depth: 1 for a root; else 1 + distance to the first ancestor whose chosen link has no parent.
     to_root = (
@@ -244,6 +215,5 @@ def node_code_lookup(hierarchy_link: DataFrame, node_ids: DataFrame, hierarchy_i
 
 
 __all__ = [
-    "chosen_links", "chosen_links_per_day", "hierarchy_closure", "ancestor_at_level",
-    "ancestor_at_level_per_day", "hierarchy_level_check", "node_code_lookup",
+    "chosen_links", "hierarchy_closure", "ancestor_at_level", "hierarchy_level_check", "node_code_lookup",
 ]

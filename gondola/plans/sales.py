@@ -14,13 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gondola.functions.dates import day_of, in_period, period_days, period_time, ts_literal, valid_days_within
+from gondola.functions.dates import day_of, in_period, period_days, period_time, ts_literal
 from gondola.operators.aggregates import (
     MEASURES, MONEY, QTY, final_sales, neg_sum, net_margin_term, net_revenue_term, partial_sales,
 )
 from gondola.operators.filters import articles_under
-from gondola.operators.hierarchy import ancestor_at_level, ancestor_at_level_per_day, node_code_lookup
-from gondola.operators.joins import valid_attributes
+from gondola.operators.hierarchy import ancestor_at_level, node_code_lookup
+from gondola.operators.history import article_classification_history, overlap
+from gondola.operators.joins import join_catalogue, valid_attributes
 from gondola.operators.lookups import (
     LEVEL_COLUMNS, closest_barcode, flatten_levels, labels_in, vendor_names,
 )
@@ -160,28 +161,25 @@ def sales_margin_point_in_time(t: Tables, start, end, movement_type: int = 150,
                                attr_class: str = "CNUF") -> DataFrame:
     """Sales and margin per site, section and supplier, resolved on each movement's own day.
 
-    Facts are first reduced to (site, unit, day) partial sums; the hierarchy
-    and the supplier attributes are expanded to the period days they are valid
-    on (catalogue x period days, independent of fact volume) and matched to
-    the facts on (article, day) with hash joins -- no range join.
+    Facts are first reduced to (site, unit, day) partial sums.  Units with
+    their dated sections and suppliers form one catalogue-sized table with a row per
+    unit, section, supplier and run of days; the sums meet it in one join on
+    the unit, broadcast if its measured size allows.
     """
     moves = sales_movements(t.stock_movement, start, end, movement_type).withColumn("day", day_of("moved_at"))
     per_day = partial_sales(moves, ["site_id", "unit_id", "day"])
-    days = per_day.select("day").distinct()
-    first_day, last_day = period_days(start, end)
-    ancestors = ancestor_at_level_per_day(t.hierarchy_link, days, first_day, last_day)
-    sections = ancestors.where(F.col("level") == level).select(
-        "day", "article_id", F.col("node_id").alias("section_id")
-    )
-    attrs_per_day = t.article_attribute.where(F.col("attr_class") == F.lit(attr_class)).select(
-        "article_id", F.col("attr_value").alias("vendor_code"),
-        F.explode(valid_days_within("valid_from", "valid_to", first_day, last_day)).alias("day"),
-    )
-    joined = (
-        per_day.join(t.article_unit.select("unit_id", "article_id"), "unit_id")
-        .join(sections, ["day", "article_id"])
-        .join(attrs_per_day, ["day", "article_id"])
-    )
+    placed = article_classification_history(t.hierarchy_link, *period_days(start, end)).select(
+        "article_id", "from_day", "to_day", F.col(f"level{level}_id").alias("section_id")).where("section_id is not null")
+    suppliers = t.article_attribute.where(F.col("attr_class") == F.lit(attr_class)).select(
+        F.col("article_id").alias("_article"), F.col("attr_value").alias("vendor_code"),
+        day_of("valid_from").alias("_start"), day_of("valid_to").alias("_end"))
+    dated = placed.join(suppliers, (F.col("article_id") == F.col("_article"))
+                        & overlap(("from_day", "to_day"), ("_start", "_end")))
+    units = t.article_unit.select(F.col("unit_id").alias("_unit"), "article_id").join(dated, "article_id").select(
+        "_unit", "section_id", "vendor_code", F.greatest("from_day", "_start").alias("_first"),
+        F.least("to_day", "_end").alias("_last"))
+    joined = join_catalogue(per_day, units, (F.col("unit_id") == F.col("_unit"))
+                            & F.col("day").between(F.col("_first"), F.col("_last")))
     return joined.groupBy("site_id", "section_id", "vendor_code").agg(
         neg_sum("_qty", QTY).alias("quantity_sold"),
         neg_sum("_gross", MONEY).alias("gross_revenue"),

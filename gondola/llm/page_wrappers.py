@@ -36,6 +36,8 @@ NOT_CONTENT = frozenset(
     "hidden".split())
 MAX_DEPTH = 60
 MIN_PAGES = 3
+# Share of a word that one of the template counts for when the article's element is looked for.
+TEMPLATE_WEIGHT = 0.01
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -111,15 +113,15 @@ def read_page(html: str) -> tuple[tuple[tuple[int, str], ...], list[tuple[int, s
 class Node:
     """A slot of the template: pages that have it, its text if constant, its words, and the slots below."""
 
-    __slots__ = ("label", "pages", "text", "words", "below", "content")
+    __slots__ = ("label", "pages", "text", "words", "below", "constant")
 
     def __init__(self, label: str, pages: int = 0, text: str = "", words: int = 0, below: list | None = None,
-                 content: bool = False) -> None:
+                 constant: bool = False) -> None:
         self.label, self.pages, self.text, self.words = label, pages, text, words
-        self.below, self.content = below if below is not None else [], content
+        self.below, self.constant = below if below is not None else [], constant
 
     def dump(self) -> list:
-        return [self.label, self.pages, self.text, self.words, [b.dump() for b in self.below], self.content]
+        return [self.label, self.pages, self.text, self.words, [b.dump() for b in self.below], self.constant]
 
     @staticmethod
     def load(data: list) -> Node:
@@ -187,65 +189,90 @@ def merge_trees(into: Node, other: Node, cache: dict | None = None) -> Node:
     return into
 
 
-def _outside(node: Node) -> bool:
-    return not NOT_CONTENT.isdisjoint(node.label.split(" "))
+def mark_template(slot: Node) -> Node:
+    """Mark the slots with the same text on MIN_PAGES pages or more."""
+    slot.constant = bool(slot.text) and slot.text != VARIES and slot.pages >= MIN_PAGES
+    for b in slot.below:
+        mark_template(b)
+    return slot
 
 
-def _words(node: Node) -> int:
-    return 0 if _outside(node) else node.words + sum(map(_words, node.below))
+def _varies(slot: Node) -> bool:
+    return slot.text == VARIES or any(_varies(b) for b in slot.below if _trust(b.label))
 
 
-def _regions(node: Node, tags: tuple[str, ...]) -> list[Node]:
-    if _outside(node):
-        return []
-    if node.label.split(" ")[0] in tags and _words(node):
-        return [node]
-    return [r for b in node.below for r in _regions(b, tags)]
-
-
-def mark_content(root: Node) -> Node:
-    """Decide which slots of a template hold the article.
-
-    It lies in the article or main elements, or else below the smallest
-    element with most of the words.  There, slots that vary between pages are
-    content.  A slot with the same text on MIN_PAGES pages or more belongs to
-    the template, unless no slot of the article varies.
-    """
-    regions = _regions(root, ("article",)) or _regions(root, ("main",))
-    if not regions:
-        top = root
-        while (inner := max(top.below, key=_words, default=None)) and inner.below and _words(inner) > 0.7 * _words(top):
+@lru_cache(10_000)
+def _trust(label: str) -> float:
+    """How far the words of an element count as article text, by its name."""
+    return float(NOT_CONTENT.isdisjoint(label.split(" ")))
+
+
+class _Layout:
+    """A page's elements with the words that their slots hold on average; template text counts for little."""
+
+    def __init__(self, nodes: tuple[tuple[int, str], ...], slots: list[Node]) -> None:
+        self.labels = [label for _, label in nodes]
+        self.below: list[list[int]] = [[] for _ in nodes]
+        self.words = [s.words / s.pages * (TEMPLATE_WEIGHT if s.constant else 1) for s in slots]
+        for k in range(len(nodes) - 1, 0, -1):
+            self.below[nodes[k][0]].insert(0, k)
+            self.words[nodes[k][0]] += self.counted(k)
+
+    def counted(self, k: int) -> float:
+        return _trust(self.labels[k]) * self.words[k]
+
+    def elements(self, tag: str) -> list[int]:
+        """The outermost elements of a kind that hold words."""
+        found, todo = [], [0]
+        while todo:
+            k = todo.pop()
+            if k and not self.counted(k):
+                continue
+            if self.labels[k].split(" ")[0] == tag:
+                found.append(k)
+            else:
+                todo += self.below[k]
+        return found
+
+    def densest(self) -> int:
+        """The smallest element with most of the words."""
+        top = 0
+        while (inner := max(self.below[top], key=self.counted, default=0)) and self.below[inner] and (
+                self.counted(inner) > 0.7 * self.words[top]):
             top = inner
-        regions = [top]
-
-    def slots(node: Node) -> Iterator[Node]:
-        yield node
-        for b in node.below:
-            if not _outside(b):
-                yield from slots(b)
+        return top
 
-    inside = [s for r in regions for s in slots(r) if s.text]
-    varies = any(s.text == VARIES for s in inside)
-    for s in inside:
-        s.content = not varies or s.text == VARIES or s.pages < MIN_PAGES
-    return root
+    def inside(self, region: int) -> Iterator[int]:
+        todo = [region]
+        while todo:
+            k = todo.pop()
+            yield k
+            todo += [b for b in self.below[k] if _trust(self.labels[b])]
 
 
 def content_nodes(nodes: tuple[tuple[int, str], ...], wrapper: Node) -> frozenset[int]:
-    """The nodes of a page that stand in content slots of its host's wrapper."""
+    """The nodes of a page that hold its article.
+
+    It lies in the page's own article or main elements, or else below the
+    smallest element with most of the words, whatever layout other pages of the
+    host have.  There, text of the template is left out, unless no slot of that
+    element varies between pages.
+    """
     made = page_tree(nodes, [])
     below: dict[int, list[int]] = {}
     for k, (parent, _) in enumerate(nodes):
         below.setdefault(parent, []).append(k)
     cache: dict = {}
-    todo, found = [(0, made, wrapper)], set()
+    todo, slots = [(0, made, wrapper)], [Node(label, 1) for _, label in nodes]
     while todo:
         k, page, slot = todo.pop()
-        if slot.content:
-            found.add(k)
+        slots[k] = slot
         for i, j in match_trees(page.below, slot.below, cache)[1]:
             todo.append((below[k][i], page.below[i], slot.below[j]))
-    return frozenset(found)
+    layout = _Layout(nodes, slots)
+    regions = layout.elements("article") or layout.elements("main") or [layout.densest()]
+    varies = any(_varies(slots[r]) for r in regions)
+    return frozenset(k for r in regions for k in layout.inside(r) if not (varies and slots[k].constant))
 
 
 def host_of(url: Column) -> Column:
@@ -268,7 +295,7 @@ def _merge_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for row in table.to_pylist():
             tree = Node.load(json.loads(row["template"]))
             merged[row["host"]] = merge_trees(merged[row["host"]], tree) if row["host"] in merged else tree
-        yield pa.RecordBatch.from_pylist([{"host": host, "wrapper": json.dumps(mark_content(tree).dump())}
+        yield pa.RecordBatch.from_pylist([{"host": host, "wrapper": json.dumps(mark_template(tree).dump())}
                                           for host, tree in merged.items()])
 
 
@@ -300,8 +327,9 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     """Main text of every page (page_id, url, html) as page_id, url, text and n_chars (code points).
 
     Blocks of the article follow each other on lines of their own, with single
-    spaces inside.  Null or empty html gives an empty text.  Pages without a
-    readable host are aligned with each other.  Repeated rows give equal texts.
+    spaces inside.  Null or empty html gives an empty text.  Pages of a host may
+    have several layouts.  Pages without a readable host are aligned with each
+    other.  Repeated rows give equal texts.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host_of(F.col("url")).alias("host"))
     wrappers = cut_lineage(learn_wrappers(rows.select("host", "html")))

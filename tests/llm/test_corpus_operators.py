@@ -62,6 +62,18 @@ def test_articles_without_the_template(spark):
     assert all(n == len(t) for t, n in got.values())
 
 
+def articles(spark, rows):
+    return {r.page_id: r.text for r in extract_articles(spark.createDataFrame(rows, PAGES)).collect()}
+
+
+def test_articles_of_hosts_with_several_layouts(spark):
+    layouts = ["<article><h1>{0}</h1><p>{1}</p></article>", "<main><h1>{0}</h1><p>{1}</p></main>",
+               "<div class=text><h1>{0}</h1><p>{1}</p></div>"]
+    rows = [(i, url, f"<nav>Home</nav>{layouts[i % 3].format(f'Title {i}', prose(i, 30))}<footer>Site {i}</footer>")
+            for i, url in enumerate(["https://mixed.example/a"] * 12 + [None] * 12)]
+    assert articles(spark, rows) == {i: f"Title {i}\n{prose(i, 30)}" for i in range(24)}
+
+
 def test_neighbours_against_all_vectors(spark):
     dice = np.random.default_rng(3)
     x = dice.standard_normal((3000, 16)) + 2 * dice.standard_normal((30, 16)).repeat(100, 0)

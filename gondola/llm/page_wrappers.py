@@ -111,35 +111,51 @@ def read_page(html: str) -> tuple[tuple[tuple[int, str], ...], list[tuple[int, s
 
 
 class Node:
-    """A slot of the template: pages that have it, its text if constant, its words, and the slots below."""
+    """A slot of the template: pages that have it, its text if constant, its words, and the slots below.
 
-    __slots__ = ("label", "pages", "text", "words", "below", "constant")
+    A constant slot also has the digests of up to MIN_PAGES different pages with it.
+    """
+
+    __slots__ = ("label", "pages", "text", "words", "below", "constant", "seen")
 
     def __init__(self, label: str, pages: int = 0, text: str = "", words: int = 0, below: list | None = None,
-                 constant: bool = False) -> None:
+                 constant: bool = False, seen: list[str] | None = None) -> None:
         self.label, self.pages, self.text, self.words = label, pages, text, words
-        self.below, self.constant = below if below is not None else [], constant
+        self.below, self.constant, self.seen = below if below is not None else [], constant, seen or []
 
     def dump(self) -> list:
-        return [self.label, self.pages, self.text, self.words, [b.dump() for b in self.below], self.constant]
+        return [self.label, self.pages, self.text, self.words, [b.dump() for b in self.below], self.constant,
+                self.seen]
 
     @staticmethod
     def load(data: list) -> Node:
-        return Node(*data[:4], [Node.load(b) for b in data[4]], data[5])
+        return Node(*data[:4], [Node.load(b) for b in data[4]], *data[5:])
 
 
 VARIES = "*"
 
 
+def _digest(texts: list[str]) -> str:
+    return blake2b("\n".join(texts).encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
+def page_digest(nodes: tuple[tuple[int, str], ...], blocks: list[tuple[int, str]]) -> str:
+    """Identity of a page by its text without menus, advertisements and the like, which differ between copies."""
+    trusted: list[bool] = []
+    for parent, label in nodes:
+        trusted.append((parent < 0 or trusted[parent]) and bool(_trust(label)))
+    return _digest([text for k, text in blocks if trusted[k]] or [text for _, text in blocks])
+
+
 def page_tree(nodes: tuple[tuple[int, str], ...], blocks: list[tuple[int, str]]) -> Node:
     texts: dict[int, list[str]] = {}
     for k, text in blocks:
         texts.setdefault(k, []).append(text)
-    made = []
+    made, page = [], [page_digest(nodes, blocks)] if blocks else []
     for k, (parent, label) in enumerate(nodes):
         own = texts.get(k, [])
-        digest = blake2b("\n".join(own).encode("utf-8", "replace"), digest_size=8).hexdigest() if own else ""
-        made.append(Node(label, 1, digest, sum(t.count(" ") + 1 for t in own)))
+        made.append(Node(label, 1, _digest(own) if own else "", sum(t.count(" ") + 1 for t in own),
+                         seen=page if own else []))
         if parent >= 0:
             made[parent].below.append(made[k])
     return made[0]
@@ -179,6 +195,7 @@ def merge_trees(into: Node, other: Node, cache: dict | None = None) -> Node:
     into.words += other.words
     if into.text != other.text:
         into.text = VARIES
+    into.seen = [] if into.text == VARIES else sorted({*into.seen, *other.seen})[:MIN_PAGES]
     row, i, j = [], 0, 0
     for x, y in [*pairs, (len(into.below), len(other.below))]:
         row += into.below[i:x] + other.below[j:y]
@@ -190,8 +207,8 @@ def merge_trees(into: Node, other: Node, cache: dict | None = None) -> Node:
 
 
 def mark_template(slot: Node) -> Node:
-    """Mark the slots with the same text on MIN_PAGES pages or more."""
-    slot.constant = bool(slot.text) and slot.text != VARIES and slot.pages >= MIN_PAGES
+    """Mark the slots with the same text on MIN_PAGES different pages or more; copies of a page count once."""
+    slot.constant = len(slot.seen) >= MIN_PAGES
     for b in slot.below:
         mark_template(b)
     return slot

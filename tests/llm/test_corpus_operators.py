@@ -74,6 +74,16 @@ def test_articles_of_hosts_with_several_layouts(spark):
     assert articles(spark, rows) == {i: f"Title {i}\n{prose(i, 30)}" for i in range(24)}
 
 
+def test_copies_of_a_page_keep_sections_of_their_own(spark):
+    def page(i, more=""):
+        return f"<div class=ad>Buy {i}</div><article><h1>Share this</h1><p>{prose(i % 50, 30)}</p>{more}</article>"
+
+    more = "<h2>Prices</h2><table><tr><td>Ten</td></tr></table>"
+    rows = [(i, "https://copies.example/a", page(i)) for i in range(8)]
+    rows += [(i, "https://copies.example/b", page(i, more)) for i in (10, 60, 110, 160)]
+    assert articles(spark, rows) == {i: prose(i % 50, 30) + ("\nPrices\nTen" if i > 8 else "") for i, _, _ in rows}
+
+
 def test_neighbours_against_all_vectors(spark):
     dice = np.random.default_rng(3)
     x = dice.standard_normal((3000, 16)) + 2 * dice.standard_normal((30, 16)).repeat(100, 0)

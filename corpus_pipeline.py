@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.llm import jobs
-from gondola.llm.common import read_table, shared_folder, word_count
+from gondola.llm.common import read_table, shared_folder, text_key, word_count
 from gondola.llm.length_buckets import pack_by_length
 from gondola.llm.line_runs import remove_repeated_runs
 from gondola.llm.similar_texts import similar_classes
@@ -27,10 +27,16 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of every class of near duplicates."""
-    kept = similar_classes(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(
+    """The document with the smallest doc_id of every class of near duplicates.
+
+    Documents are told apart by doc_id and text, so different texts stay even
+    if they share a doc_id or have none.
+    """
+    identity = F.struct(F.col("doc_id").isNull(), "doc_id", text_key(F.col("text")))
+    kept = similar_classes(docs.select(identity.alias("doc_id"), "text")).where("doc_id = class_id").select(
         F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+    named = docs.withColumn("_identity", identity)
+    return named.join(kept, F.col("_identity") == F.col("_kept"), "left_semi").dropDuplicates(["_identity"]).drop("_identity")
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

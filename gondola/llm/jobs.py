@@ -17,8 +17,8 @@ from gondola.llm.similar_texts import similar_classes
 from gondola.llm.source_mixing import mix_to_targets
 from gondola.llm.weak_labels import score_quality
 
-# Shares of the corpus by tokens; clean documents are never thinned out.
-DOMAIN_TARGETS = {"clean": 0.97, "poor": 0.01, "toxic": 0.02}
+# Shares of the corpus by tokens; clean documents are never thinned out and toxic ones all go.
+DOMAIN_TARGETS = {"clean": 0.99, "poor": 0.01, "toxic": 0.0}
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,9 +27,9 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], traini
     return fit_softmax([x for _, x in sample], np.eye(len(domains))[[k for k, _ in sample]])
 
 
-def _rates(posteriors: np.ndarray, lowest: np.ndarray, highest: float, steps: list[np.ndarray]) -> np.ndarray:
+def _rates(posteriors: np.ndarray, lowest: np.ndarray, highest: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
     """Rates after the given gradient steps, from one for every document; each step ends within the bounds."""
-    rate = np.ones(len(posteriors))
+    rate = np.clip(np.ones(len(posteriors)), lowest, highest)
     for step in steps:
         rate = np.clip(rate - posteriors @ step, lowest, highest)
     return rate
@@ -39,6 +39,11 @@ def _lowest(posteriors: np.ndarray, whole: list[int]) -> np.ndarray:
     return np.isin(posteriors.argmax(1), whole).astype(float)
 
 
+def _highest(posteriors: np.ndarray, weights: list[float], most: float) -> np.ndarray:
+    """Documents most likely of a domain without a share are left out."""
+    return np.where(np.array(weights)[posteriors.argmax(1)] > 0, most, 0.0)
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return np.stack(column.to_numpy(zero_copy_only=False)) if len(column) else np.zeros((0, 1))
 
@@ -59,7 +64,7 @@ def fit_mixture(rows: DataFrame, weights: list[float], whole: list[int], highest
             for batch in batches:
                 p, n = _matrix(batch.column("posteriors")), batch.column("n_tokens").to_numpy()
                 if n.size:
-                    rate = _rates(p, _lowest(p, whole), highest, steps)
+                    rate = _rates(p, _lowest(p, whole), _highest(p, weights, highest), steps)
                     total += np.concatenate([(rate * n) @ p, ((p * n[:, None]).T @ p).ravel()])
             yield pa.RecordBatch.from_pydict({"k": pa.array(np.arange(total.size)), "total": pa.array(total)})
 
@@ -95,7 +100,8 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     Rates from 0 to ``max_rate`` are fitted so that the expected tokens of the
     domains, sum of rate * n_tokens * posterior, are in the proportions of
     ``targets``.  Documents most likely of a domain in ``whole`` keep a rate of
-    one at least, and the other domains are measured against them.
+    one at least, and the other domains are measured against them.  Documents
+    most likely of a domain with the target 0 get the rate 0.
 
     copies is the rate rounded up or down by a hash of doc_id and text, so that
     it is the rate on average.  Targets that the documents cannot meet are met
@@ -104,7 +110,7 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     documents all domains are equally likely.
     """
     docs = docs.drop("posteriors", "n_tokens", "rate", "copies", "_chance")
-    domains = list(targets)
+    domains, shares = list(targets), list(targets.values())
     kept = [domains.index(d) for d in whole]
     weights = fit_domains(docs, labelled, domains, training_rows)
     chance = F.pmod(F.xxhash64(F.lit("copies"), "doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
@@ -114,12 +120,12 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     folder = f"{shared_folder(docs.sparkSession, 'mixing')}/judged"
     judged.write.parquet(folder)
     judged = docs.sparkSession.read.schema(judged.schema).parquet(folder)
-    steps = fit_mixture(judged.select("n_tokens", "posteriors"), list(targets.values()), kept, max_rate)
+    steps = fit_mixture(judged.select("n_tokens", "posteriors"), shares, kept, max_rate)
 
     @F.pandas_udf("double")
     def rate_of(posteriors: pd.Series) -> pd.Series:
         p = np.stack(posteriors.to_numpy()) if len(posteriors) else np.zeros((0, len(domains)))
-        return pd.Series(_rates(p, _lowest(p, kept), max_rate, steps))
+        return pd.Series(_rates(p, _lowest(p, kept), _highest(p, shares, max_rate), steps))
 
     return (judged.withColumn("rate", rate_of("posteriors"))
             .withColumn("copies", F.floor(F.col("rate") + F.col("_chance")).cast("int")).drop("_chance"))

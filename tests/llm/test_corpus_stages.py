@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from gondola.llm import jobs
+from tests.conftest import data_dir
 from tests.llm.test_text_operators import prose
 
 
@@ -12,3 +14,14 @@ def test_different_texts_stay_whatever_their_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = [tuple(r) for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()]
     assert len(got) == 5 and set(got) == {rows[k] for k in (0, 1, 2, 3, 6)}
+
+
+def test_toxic_documents_go_and_clean_ones_stay(spark):
+    folder = data_dir("sf0.01")
+    rate = {r.doc_id: (r.rate, r.posteriors) for r in jobs.domain_mixture(spark, folder).collect()}
+    assert all(x == 0 for x, p in rate.values() if p[2] == max(p))
+    assert all(x >= 1 for x, p in rate.values() if p[0] == max(p))
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    toxic = [rate[r.doc_id][0] for r in labels.where("toxic = 1").collect()]
+    clean = [rate[r.doc_id][0] for r in labels.where("toxic = 0 and quality = 1").collect()]
+    assert sum(x == 0 for x in toxic) >= 0.9 * len(toxic) and sum(x >= 1 for x in clean) >= 0.9 * len(clean)

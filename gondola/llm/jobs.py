@@ -13,6 +13,8 @@ from gondola.llm.length_buckets import pack_by_length
 from gondola.llm.license_scan import scan_licenses
 from gondola.llm.line_runs import remove_repeated_runs
 from gondola.llm.page_wrappers import extract_articles
+from gondola.llm.secret_tagger import report_secrets
+from gondola.llm.signature_search import search_documents
 from gondola.llm.similar_texts import similar_classes
 from gondola.llm.source_mixing import mix_to_targets
 from gondola.llm.weak_labels import score_quality
@@ -80,3 +82,13 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in all documents."""
+    return report_secrets(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

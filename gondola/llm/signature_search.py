@@ -26,7 +26,9 @@ from gondola.llm.words import mix, span_hashes
 _IN_TERM = np.ones(256, np.int8)
 _IN_TERM[:128] = [chr(c).isalnum() for c in range(128)]
 # A block takes documents up to these limits, one at least.
-BLOCK_DOCS, BLOCK_BYTES = 1024, 1 << 22
+BLOCK_DOCS, BLOCK_BYTES = 512, 1 << 20
+# Blocks are read some at a time; row groups of this size keep what a task holds small.
+ROW_GROUP_BYTES = 1 << 24
 # Signature bits per entry and the bits set for each: about one entry in a hundred seems present by chance.
 BITS_PER_ENTRY, HASHES = 12, 3
 # A term has an entry for each of these numbers of occurrences that it reaches, and scores at most as if it had the last number before the next.
@@ -94,7 +96,8 @@ def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def build_index(docs: DataFrame, folder: str) -> DataFrame:
     """Write the index of ``docs`` (doc_id, text) to a new folder and open it; texts without terms are left out."""
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_build, INDEX).write.parquet(folder)
+    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_build, INDEX).write.option(
+        "parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
     return docs.sparkSession.read.schema(INDEX).parquet(folder)
 
 

@@ -27,6 +27,8 @@ _IN_TERM = np.ones(256, np.int8)
 _IN_TERM[:128] = [chr(c).isalnum() for c in range(128)]
 # A block takes documents up to these limits, one at least.
 BLOCK_DOCS, BLOCK_BYTES = 512, 1 << 20
+# Documents that are sorted by length and dealt to blocks together.
+ROWS_SORTED = 2048
 # Blocks are read some at a time; row groups of this size keep what a task holds small.
 ROW_GROUP_BYTES = 1 << 24
 # Signature bits per entry and the bits set for each: about one entry in a hundred seems present by chance.
@@ -79,8 +81,8 @@ def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("doc_id", pa.list_(pa.int64())), ("n_terms", pa.list_(pa.int64())), ("width", pa.int64()),
                         ("slices", pa.binary()), ("words", pa.binary()), ("in_docs", pa.binary()),
                         ("texts", pa.list_(pa.binary()))])
-    for batch in batches:
-        ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()
+    for part in (batch.slice(first, ROWS_SORTED) for batch in batches for first in range(0, batch.num_rows, ROWS_SORTED)):
+        ids, texts = part.column("doc_id").to_pylist(), part.column("text").cast(pa.binary()).to_pylist()
         # Longest first: texts of like length share a signature width, and long ones set high marks early.
         order = sorted((i for i, t in enumerate(texts) if t), key=lambda i: -len(texts[i]))
         while order:

@@ -22,6 +22,8 @@ RETAIL_TABLES = (
     "hierarchy_link",
     "object_label",
     "vendor_master",
+    "merchandising_link",
+    "receipt_line_status",
 )
 
 

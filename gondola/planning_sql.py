@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from gondola import jobs
-from gondola.jobs_sql import _DAY, _REVIEW_DAY, _TREE, _VALID_ON_DAY, _VENDOR_NAME, _ts
+from gondola.jobs_sql import _DAY, _PURCHASE_VALUE, _REVIEW_DAY, _TREE, _VALID_ON_DAY, _VENDOR_NAME, _ts
 
 _YEAR_START, _YEAR_END = (_ts(x) for x in jobs.CLOSED_YEAR)
 
@@ -80,3 +80,40 @@ SELECT a.vendor_id, b.vendor_id AS other_vendor_id, a.vendor_code, b.vendor_code
 FROM names a JOIN names b ON a.vendor_id < b.vendor_id
 WHERE a.name <> '' AND b.name <> '' AND abs(length(a.name) - length(b.name)) <= 2 AND levenshtein(a.name, b.name) <= 2
 """
+
+_VALUED = f"""
+valued AS (
+  SELECT l.receipt_id, l.line_no, l.line_received_at, r.site_id, r.vendor_id, COALESCE({_PURCHASE_VALUE}, 0) AS value
+  FROM (SELECT DISTINCT * FROM receipt_line) l JOIN receipt r ON r.receipt_id = l.receipt_id JOIN vendor_master v ON v.vendor_id = r.vendor_id)
+"""
+
+PURCHASE_LEDGER_SQL = f"""
+WITH {_VALUED},
+entries AS (SELECT DISTINCT receipt_id, line_no, changed_at, (upper(trim(status)) = 'CANCELLED')::INT AS cancelled FROM receipt_line_status),
+months AS (SELECT vendor_id, date_trunc('month', line_received_at) AS month FROM valued
+           UNION SELECT vendor_id, date_trunc('month', changed_at) FROM valued JOIN entries USING (receipt_id, line_no)),
+standing AS (
+  SELECT m.vendor_id, m.month, v.value, v.line_received_at, arg_max(e.cancelled, (e.changed_at, e.cancelled)) AS cancelled
+  FROM months m JOIN (SELECT *, row_number() OVER () AS n FROM valued) v ON v.vendor_id = m.vendor_id AND v.line_received_at < m.month + INTERVAL 1 MONTH
+  LEFT JOIN entries e ON e.receipt_id = v.receipt_id AND e.line_no = v.line_no AND e.changed_at < m.month + INTERVAL 1 MONTH
+  GROUP BY m.vendor_id, m.month, v.n, v.value, v.line_received_at),
+ledger AS (
+  SELECT m.vendor_id, m.month, COALESCE(SUM(value) FILTER (WHERE line_received_at >= m.month), 0) AS received,
+         COALESCE(SUM(value) FILTER (WHERE COALESCE(cancelled, 0) = 0), 0) AS closing
+  FROM months m LEFT JOIN standing s ON s.vendor_id = m.vendor_id AND s.month = m.month GROUP BY ALL)
+SELECT vendor_id, month::DATE AS month, received::DECIMAL(38,10) AS received_value,
+       (closing - received - COALESCE(LAG(closing) OVER (PARTITION BY vendor_id ORDER BY month), 0))::DECIMAL(38,10) AS correction_value,
+       closing::DECIMAL(38,10) AS closing_value
+FROM ledger
+"""
+
+UNLINKED_DELIVERIES_SQL = f"""
+WITH {_VALUED},
+judged AS (SELECT r.*, NOT EXISTS (SELECT 1 FROM site_link s WHERE s.site_id = r.site_id AND s.vendor_id = r.vendor_id
+             AND s.valid_from <= date_trunc('day', r.received_at) AND s.valid_to >= date_trunc('day', r.received_at)) AS unlinked,
+             (SELECT SUM(value) FROM valued v WHERE v.receipt_id = r.receipt_id) AS value FROM receipt r)
+SELECT site_id, vendor_id, COUNT(*)::BIGINT AS receipt_count, COUNT(*) FILTER (WHERE unlinked)::BIGINT AS unlinked_count,
+       MIN(received_at) FILTER (WHERE unlinked) AS first_unlinked_at, MAX(received_at) FILTER (WHERE unlinked) AS last_unlinked_at,
+       COALESCE(SUM(value) FILTER (WHERE unlinked), 0)::DECIMAL(38,10) AS unlinked_value
+FROM judged GROUP BY site_id, vendor_id HAVING COUNT(*) FILTER (WHERE unlinked) > 0
+"""

@@ -47,7 +47,8 @@ def movement_stream(spark: SparkSession, landing_dir: str, files_per_trigger: in
     return reader.parquet(landing_dir)
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
+def use_rocksdb(spark: SparkSession) -> None:
+    """Keep the state of streams on disk, unless the session chose another store."""
     key = "spark.sql.streaming.stateStore.providerClass"
     if not spark.conf.get(key, None):
         spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
@@ -60,7 +61,7 @@ def dedup_movements(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> Str
     the executors; the file sink's commit log makes the output exactly-once
     across restarts.  Late rows are never dropped: there is no watermark.
     """
-    _use_rocksdb(stream.sparkSession)
+    use_rocksdb(stream.sparkSession)
     return (
         stream.dropDuplicates(["movement_id"])
         .writeStream.format("parquet")
@@ -87,7 +88,7 @@ def daily_sales_updates(stream: DataFrame, movement_type: int = 150) -> DataFram
 
 def maintain_daily_sales(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Keep a month-partitioned daily sales table current; late rows restate their own day."""
-    _use_rocksdb(stream.sparkSession)
+    use_rocksdb(stream.sparkSession)
     create_table(table_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -127,7 +128,7 @@ def period_partials(stream: DataFrame, start, end, movement_type: int = 150) ->
 
 def maintain_period_partials(stream: DataFrame, table_dir: str, checkpoint_dir: str, start, end) -> StreamingQuery:
     """Keep the per-(site, unit) partial sums of an open period current in a table."""
-    _use_rocksdb(stream.sparkSession)
+    use_rocksdb(stream.sparkSession)
     create_table(table_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

@@ -28,6 +28,8 @@ CASES = [
     (jobs.sales_rollup_by_tree, sql.SALES_ROLLUP_SQL),
     (jobs.extract_difference, sql.EXTRACT_DIFFERENCE_SQL),
     (jobs.vendor_record_linkage, sql.SIMILAR_VENDORS_SQL),
+    (jobs.purchase_ledger_monthly, sql.PURCHASE_LEDGER_SQL),
+    (jobs.unlinked_deliveries, sql.UNLINKED_DELIVERIES_SQL),
 ]
 MOVES = ("movement_id long, site_id long, unit_id long, movement_type int, moved_at timestamp_ntz, quantity decimal(12,3), "
          "cost_amount decimal(18,4)")

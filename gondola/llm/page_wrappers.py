@@ -34,8 +34,16 @@ NOT_CONTENT = frozenset(
     "comment comments reply replies respond disqus discussion share sharing social related recommended newsletter "
     "subscribe subscription signup login search searchbox pagination pager toolbar widget complementary contentinfo "
     "hidden".split())
+# Parts of a class name that tell of a state, as in has-sidebar or comments-open; such a name doesn't tell what the element holds.
+STATES = frozenset("has have no not non with without open opened closed enabled disabled overflow visible is".split())
+# Adverts within a line of text.
+INLINE_ADVERTS = frozenset("ad ads adv advert advertisement advertising adsense sponsor sponsored promo hidden".split())
+# Elements nested deeper hang on their ancestor at this depth, which keeps templates shallow.
 MAX_DEPTH = 60
 MIN_PAGES = 3
+# Headings of sections; one in every article stays when its section varies.
+HEADINGS = frozenset(("h2", "h3", "h4", "h5", "h6"))
+MAIN_PARTS = frozenset(("article", "main", "h1"))
 # Share of a word that one of the template counts for when the article's element is looked for.
 TEMPLATE_WEIGHT = 0.01
 
@@ -48,9 +56,12 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s
 
 @lru_cache(10_000)
 def _label(tag: str, attributes: str) -> str:
-    """Element name with the words of its class, id and role, without numbers."""
-    names = sorted({w for m in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(m).lower()) if w})
-    return " ".join([tag, *names, *(["hidden"] if _HIDDEN.search(attributes) else [])])
+    """Element name with the words of its class, id and role, without numbers; names of states keep no word of NOT_CONTENT."""
+    names = set()
+    for name in (n for m in _NAMES.findall(attributes) for n in "".join(m).lower().split()):
+        words = set(re.split(r"[^a-z]+", name)) - {""}
+        names |= words if words.isdisjoint(STATES) else words - NOT_CONTENT
+    return " ".join([tag, *sorted(names), *(["hidden"] if _HIDDEN.search(attributes) else [])])
 
 
 def read_page(html: str) -> tuple[tuple[tuple[int, str], ...], list[tuple[int, str]]]:
@@ -65,6 +76,8 @@ def read_page(html: str) -> tuple[tuple[tuple[int, str], ...], list[tuple[int, s
     open_: list[tuple[str, int]] = [("html", 0)]
     blocks: list[tuple[int, str]] = []
     text: list[str] = []
+    # An advert within a line: its tag, how many of these are open, and how many blocks were open around it.
+    advert, inner, around = "", 0, 0
 
     def flush() -> None:
         if text:
@@ -75,7 +88,7 @@ def read_page(html: str) -> tuple[tuple[tuple[int, str], ...], list[tuple[int, s
 
     at = 0
     for m in _MARKUP.finditer(html):
-        if m.start() > at:
+        if m.start() > at and not (advert and len(open_) == around):
             text.append(html[at:m.start()])
         at = m.end()
         tag = (m[3] or "").lower()
@@ -84,28 +97,38 @@ def read_page(html: str) -> tuple[tuple[tuple[int, str], ...], list[tuple[int, s
         if tag in INLINE:
             if tag == "br":
                 text.append(" ")
+            elif tag == advert:
+                inner += -1 if m[2] else 1
+                advert = advert if inner else ""
+            elif not (advert or m[2] or tag in VOID) and m[4] and not INLINE_ADVERTS.isdisjoint(_label(tag, m[4]).split(" ")[1:]):
+                advert, inner, around = tag, 1, len(open_)
             continue
         flush()
         if m[2]:
             place = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == tag), 0)
             if place:
                 del open_[place:]
+            if len(open_) < around:
+                advert, around = "", 0
             continue
         if tag in ("html", "body") or tag in VOID:
             continue
         ending = SELF_ENDING.get(tag, ())
         while len(open_) > 1 and (open_[-1][0] in ending or open_[-1][0] == "p" and tag in ENDS_PARAGRAPH):
             open_.pop()
-        parent = open_[-1][1]
-        if len(open_) <= MAX_DEPTH:
-            label, last = _label(tag, m[4]), latest[parent]
-            if last < 0 or nodes[last][1] != label:
-                last = latest[parent] = len(nodes)
-                nodes.append((parent, label))
-                latest.append(-1)
-            parent = last
-        open_.append((tag, parent))
-    text.append(html[at:])
+        parent, label = open_[-1][1], _label(tag, m[4])
+        if advert or len(open_) > MAX_DEPTH and not _trust(nodes[parent][1]):
+            label += " hidden"
+        if len(open_) > MAX_DEPTH:
+            parent = open_[MAX_DEPTH - 1][1]
+        last = latest[parent]
+        if last < 0 or nodes[last][1] != label:
+            last = latest[parent] = len(nodes)
+            nodes.append((parent, label))
+            latest.append(-1)
+        open_.append((tag, last))
+    if not advert:
+        text.append(html[at:])
     flush()
     return tuple(nodes), blocks
 
@@ -231,12 +254,20 @@ class _Layout:
         self.labels = [label for _, label in nodes]
         self.below: list[list[int]] = [[] for _ in nodes]
         self.words = [s.words / s.pages * (TEMPLATE_WEIGHT if s.constant else 1) for s in slots]
+        self.trust = [_trust(label) for label in self.labels]
+        all_words, main = self.words.copy(), [t > 0 and label.split(" ")[0] in MAIN_PARTS for t, label in zip(self.trust, self.labels, strict=True)]
         for k in range(len(nodes) - 1, 0, -1):
+            all_words[nodes[k][0]] += all_words[k]
+            main[nodes[k][0]] |= main[k]
+        for k in range(len(nodes) - 1, 0, -1):
+            # Whatever its name, an element with the headline or article and most of the page's words holds the content.
+            if main[k] and 2 * all_words[k] > all_words[0]:
+                self.trust[k] = 1.0
             self.below[nodes[k][0]].insert(0, k)
             self.words[nodes[k][0]] += self.counted(k)
 
     def counted(self, k: int) -> float:
-        return _trust(self.labels[k]) * self.words[k]
+        return self.trust[k] * self.words[k]
 
     def elements(self, tag: str) -> list[int]:
         """The outermost elements of a kind that hold words."""
@@ -260,11 +291,20 @@ class _Layout:
         return top
 
     def inside(self, region: int) -> Iterator[int]:
+        """The region's elements; an article's own header, with its headline, belongs to it."""
+        own = self.labels[region].split(" ")[0] == "article"
         todo = [region]
         while todo:
             k = todo.pop()
             yield k
-            todo += [b for b in self.below[k] if _trust(self.labels[b])]
+            todo += [b for b in self.below[k] if self.trust[b] or own and self.labels[b].startswith("header") and _trust(
+                self.labels[b].replace("header", "div", 1))]
+
+    def heads_section(self, k: int, parent: int, constant: list[bool]) -> bool:
+        """Whether an element is a heading with text that varies right below it."""
+        row = self.below[parent]
+        after = row[row.index(k) + 1:row.index(k) + 2]
+        return self.labels[k][:2] in HEADINGS and any(not constant[a] and self.words[a] > 0 and self.labels[a][:2] not in HEADINGS for a in after)
 
 
 def content_nodes(nodes: tuple[tuple[int, str], ...], wrapper: Node) -> frozenset[int]:
@@ -289,7 +329,9 @@ def content_nodes(nodes: tuple[tuple[int, str], ...], wrapper: Node) -> frozense
     layout = _Layout(nodes, slots)
     regions = layout.elements("article") or layout.elements("main") or [layout.densest()]
     varies = any(_varies(slots[r]) for r in regions)
-    return frozenset(k for r in regions for k in layout.inside(r) if not (varies and slots[k].constant))
+    constant = [slot.constant for slot in slots]
+    return frozenset(k for r in regions for k in layout.inside(r)
+                     if not (varies and constant[k]) or layout.heads_section(k, nodes[k][0], constant))
 
 
 def host_of(url: Column) -> Column:

@@ -16,7 +16,11 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 @dataclass(frozen=True)
 class Rule:
-    """An upper limit on a share: the upper quartile plus ``spread`` quartile ranges, and ``margin`` at least."""
+    """An upper limit on a share: the upper quartile plus ``spread`` quartile ranges, and ``margin`` at least.
+
+    The margins only keep groups in which hardly any text has such parts from
+    rejecting the first ones that do.
+    """
 
     name: str
     part: str
@@ -27,9 +31,9 @@ class Rule:
 
 RULES = (
     Rule("symbol_share", "n_symbols", "word_chars", 0.04),
-    Rule("capital_share", "n_capitals", "word_chars", 0.20),
-    Rule("repeat_share", "n_repeat_words", "n_words", 0.30),
-    Rule("dup_line_share", "n_dup_lines", "n_lines", 0.50),
+    Rule("capital_share", "n_capitals", "word_chars", 0.02),
+    Rule("repeat_share", "n_repeat_words", "n_words", 0.20),
+    Rule("dup_line_share", "n_dup_lines", "n_lines", 0.30),
 )
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from gondola.functions.dates import valid_on_day
+from gondola.session import scratch_dir
+from gondola.sources.storage import spark_path
 
 # Largest catalogue-side table, in measured bytes, sent whole to every task.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -22,6 +24,13 @@ def measured_bytes(df: DataFrame) -> int:
     return int(total or 0)
 
 
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows of ``df``, worked out once and read from a new folder of the shared storage wherever they are used."""
+    folder = spark_path(f"{scratch_dir(df.sparkSession, purpose)}/rows")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def join_catalogue(facts: DataFrame, dim: DataFrame, on, how: str = "inner",
                    limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Join fact rows to a catalogue-sized table ``dim``.

@@ -61,11 +61,11 @@ def hierarchy_integrity_audit(article: DataFrame, hierarchy_link: DataFrame, as_
 
 
 def _unmatched(facts: DataFrame, key: str, dim: DataFrame, dim_key: str, name: str) -> DataFrame:
+    """Rows and different keys of ``facts`` without a partner; rows are counted by key before the join, so a hot key is one row."""
     keys = dim.select(F.col(dim_key).alias(key)).distinct()
-    miss = facts.select(key).join(keys, key, "left_anti")
-    return miss.agg(
-        F.count(F.lit(1)).alias("row_count"), F.countDistinct(key).alias("distinct_keys")
-    ).select(F.lit(name).alias("check_name"), "row_count", "distinct_keys")
+    miss = facts.groupBy(key).count().join(keys, key, "left_anti")
+    return miss.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"), F.count(key).alias("distinct_keys")).select(
+        F.lit(name).alias("check_name"), "row_count", "distinct_keys")
 
 
 def unresolved_references_audit(stock_movement: DataFrame, article_unit: DataFrame, article: DataFrame,

@@ -10,7 +10,7 @@ from gondola.functions.dates import day_of, in_period, month_of
 from gondola.functions.values import case_fallback, null_default, price_extension, purchase_value
 from gondola.operators.filters import articles_under
 from gondola.operators.hierarchy import ancestor_at_level
-from gondola.operators.joins import join_catalogue, ordered_totals
+from gondola.operators.joins import join_catalogue, ordered_totals, written_once
 from gondola.operators.lookups import flatten_levels, labels_in
 from gondola.sources.tables import Tables
 
@@ -96,7 +96,7 @@ def _receipts(t: Tables, start, end, node_ids, as_of, movement_type: int, level:
     )
     levels = flatten_levels(ancestors.join(arts, "article_id", "left_semi"),
                             t.hierarchy_link, t.object_label, lang)
-    chosen = arts.join(labels, "article_id", "left").join(levels, "article_id", "left")
+    chosen = written_once(arts.join(labels, "article_id", "left").join(levels, "article_id", "left"), "articles")
     lines = t.receipt_line
     if site_ids is not None:
         ids = sorted({int(s) for s in site_ids if s is not None})

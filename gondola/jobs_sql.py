@@ -327,6 +327,13 @@ LEFT JOIN names n ON n.vendor_code = c.vendor_code
 _SECTIONS = ", ".join(f"'{c}'" for c in jobs.SALES_SECTION_CODES)
 _FAMILIES = ", ".join(f"'{c}'" for c in jobs.RECEIPT_FAMILY_CODES)
 
+MOVEMENTS_UNDER_SECTIONS_SQL = f"""WITH RECURSIVE {_TREE}
+SELECT * FROM stock_movement WHERE unit_id IN (
+  SELECT unit_id FROM article_unit u JOIN ancestors a ON a.article_id = u.article_id WHERE a.level = {jobs.SALES_LEVEL} AND a.node_id IN (
+    SELECT child_id FROM hierarchy_link WHERE hierarchy_id = 1 AND child_level = {jobs.SALES_LEVEL} AND child_code IN ({_SECTIONS})))
+"""
+
+
 def _sales_margin_sql(periods: list[tuple[str, str]], labelled: bool) -> str:
     """The sales report over each ``[start, end)`` period, optionally with the period in front."""
     values = ", ".join(f"({_ts(s)}, {_ts(e)})" for s, e in periods)

@@ -26,6 +26,7 @@ CASES = [
     (jobs.filter_valid_on_day, sql.ATTRIBUTES_VALID_ON_DAY_SQL),
     (jobs.filter_period, sql.MOVEMENTS_OF_PERIOD_SQL),
     (jobs.filter_in_list, sql.RECEIPT_LINES_OF_SITES_SQL),
+    (jobs.filter_subtree, sql.MOVEMENTS_UNDER_SECTIONS_SQL),
     (jobs.filter_equals, sql.UNKNOWN_SUPPLIER_ATTRIBUTES_SQL),
     (jobs.join_inner_multiway, sql.SALES_WITH_SUPPLIER_ROWS_SQL),
     (jobs.join_effective_dated, sql.ARTICLE_SUPPLIER_ON_DAY_SQL),

@@ -43,8 +43,10 @@ def add_hashes(vectors: DataFrame) -> DataFrame:
     """Add ``hashes``, a string of BITS bits for every tree, as numbers.
 
     A bit tells on which side of a random plane the vector lies.  All vectors
-    get one more component that makes them equally long, so that those with
-    the largest inner product with a query lie at the smallest angle to it.
+    get one more component that makes them equally long, so that long ones,
+    whose inner products are large, tend to share hashes.  The order by angle
+    is near that by inner product, not equal to it; candidates are ranked by
+    their exact products.
     """
     longest = vectors.agg(F.max(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))).first()[0] or 1.0
 

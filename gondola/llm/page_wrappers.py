@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.llm.common import cut_lineage, whole_groups
+from gondola.operators.joins import join_catalogue
 
 # Elements that run on in the text of the block around them.
 INLINE = frozenset(
@@ -41,6 +42,8 @@ INLINE_ADVERTS = frozenset("ad ads adv advert advertisement advertising adsense
 # Elements nested deeper hang on their ancestor at this depth, which keeps templates shallow.
 MAX_DEPTH = 60
 MIN_PAGES = 3
+# Groups in which the templates of one host are merged first.
+MERGE_GROUPS = 32
 # Headings of sections; one in every article stays when its section varies.
 HEADINGS = frozenset(("h2", "h3", "h4", "h5", "h6"))
 MAIN_PARTS = frozenset(("article", "main", "h1"))
@@ -354,19 +357,22 @@ def _merge_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for row in table.to_pylist():
             tree = Node.load(json.loads(row["template"]))
             merged[row["host"]] = merge_trees(merged[row["host"]], tree) if row["host"] in merged else tree
-        yield pa.RecordBatch.from_pylist([{"host": host, "wrapper": json.dumps(mark_template(tree).dump())}
+        yield pa.RecordBatch.from_pylist([{"host": host, "template": json.dumps(mark_template(tree).dump())}
                                           for host, tree in merged.items()])
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
     """One wrapper per host from all its pages (host, html).
 
-    Each task first folds its pages into one template per host, so that a host
-    with very many pages is merged from few small templates.
+    Each task first folds its pages into one template per host.  Those of a
+    host are merged in MERGE_GROUPS groups, then these with each other, so that
+    no task holds the templates of all tasks for a host with very many pages.
     """
-    return (pages.mapInArrow(_fold_pages, "host string, template string")
-            .repartition("host").sortWithinPartitions("host", "template")
-            .mapInArrow(_merge_templates, "host string, wrapper string"))
+    folded = pages.mapInArrow(_fold_pages, "host string, template string")
+    for keys in (["host", F.pmod(F.xxhash64("template"), F.lit(MERGE_GROUPS))], ["host"]):
+        folded = folded.repartition(*keys).sortWithinPartitions("host", "template").mapInArrow(
+            _merge_templates, "host string, template string")
+    return folded.withColumnRenamed("template", "wrapper")
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -392,6 +398,6 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host_of(F.col("url")).alias("host"))
     wrappers = cut_lineage(learn_wrappers(rows.select("host", "html")))
-    return (rows.join(wrappers, "host").select("page_id", "url", "html", "wrapper")
+    return (join_catalogue(rows, wrappers, "host").select("page_id", "url", "html", "wrapper")
             .mapInArrow(_extract, "page_id long, url string, text string")
             .withColumn("n_chars", F.length("text").cast("long")))

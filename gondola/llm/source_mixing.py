@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gondola.llm.common import cut_lineage, shared_folder, word_count
-from gondola.llm.text_features import add_probabilities, bounded_sample, feature_indices, fit_softmax
+from gondola.llm.domain_classifier import DomainModel, add_posteriors, fit_domain_model
+from gondola.llm.text_features import bounded_sample
 
 
-def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], training_rows: int = 4_000) -> np.ndarray:
-    """Weights of a domain classifier, from the labelled documents (doc_id, domain).
+def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], training_rows: int = 4_000) -> DomainModel:
+    """A domain classifier, learnt from the labelled documents (doc_id, domain).
 
     At most ``training_rows`` of them are used, chosen by a hash of doc_id.
     Labels that are null or no domain are left out.
@@ -23,8 +24,8 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], traini
     known = labelled.where(F.col("domain").isin(domains)).select("doc_id", "domain").dropDuplicates(["doc_id"])
     picked = cut_lineage(bounded_sample(docs.select("doc_id").join(known, "doc_id"), training_rows))
     rows = docs.select("doc_id", "text").join(F.broadcast(picked.distinct()), "doc_id").select("domain", "text")
-    sample = [(domains.index(r["domain"]), feature_indices(r["text"])) for r in rows.toLocalIterator()]
-    return fit_softmax([x for _, x in sample], np.eye(len(domains))[[k for k, _ in sample]])
+    sample = [(domains.index(r["domain"]), r["text"]) for r in rows.toLocalIterator()]
+    return fit_domain_model([text for _, text in sample], np.array([k for k, _ in sample], np.int64), len(domains))
 
 
 def _rates(posteriors: np.ndarray, lowest: np.ndarray, highest: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
@@ -105,16 +106,16 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
 
     copies is the rate rounded up or down by a hash of doc_id and text, so that
     it is the rate on average.  Targets that the documents cannot meet are met
-    as nearly as they can.  A text that is null or empty has no tokens and the
-    classifier's prior.  Repeated rows get the same numbers.  Without labelled
+    as nearly as they can.  A text that is null or empty has no tokens and counts
+    as one without any telling words.  Repeated rows get the same numbers.  Without labelled
     documents all domains are equally likely.
     """
     docs = docs.drop("posteriors", "n_tokens", "rate", "copies", "_chance")
     domains, shares = list(targets), list(targets.values())
     kept = [domains.index(d) for d in whole]
-    weights = fit_domains(docs, labelled, domains, training_rows)
+    model = fit_domains(docs, labelled, domains, training_rows)
     chance = F.pmod(F.xxhash64(F.lit("copies"), "doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
-    judged = add_probabilities(docs, weights, "posteriors").withColumns({
+    judged = add_posteriors(docs, model, "posteriors").withColumns({
         "n_tokens": word_count(F.col("text")), "_chance": chance})
     # Every text is judged once; each round of the fit then reads two narrow columns.
     folder = f"{shared_folder(docs.sparkSession, 'mixing')}/judged"

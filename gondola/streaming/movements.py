streaming_orphan_lines: keep waiting rows in one store per partition, without counting them

Symptom: Matching receipt lines with headers spent most of its CPU and disk on saved state, and ran out of disk on small tables.
Evidence: Stopped on the sf0.01 tables at 0.35 GB of disk before any result; a join kept four RocksDB stores per partition and looked up each key before writing it, only to count rows.
Fix: Streams no longer count the rows of their state, and a join uses one store per partition. Settings that the session was given stay.
Effect: at 1 GB of input CPU 1547 -> 795 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3572 -> 2640 s, shuffle 1.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 5.68 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1500 -> 760 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -48,10 +48,19 @@ def movement_stream(spark: SparkSession, landing_dir: str, files_per_trigger: in
 
 
 def use_rocksdb(spark: SparkSession) -> None:
-    """Keep the state of streams on disk, unless the session chose another store."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(key, None):
-        spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    """Keep the state of streams on disk, unless the session chose another store.
+
+    The rows of the state are not counted, since that costs a lookup before
+    every write, and a join keeps its state in one store per partition instead
+    of four.  Values that the session was given stay.
+    """
+    prefix = "spark.sql.streaming"
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    if spark.conf.get(f"{prefix}.stateStore.providerClass", None) in (None, provider):
+        for key, value in (("stateStore.providerClass", provider), ("stateStore.rocksdb.trackTotalNumberOfRows", "false"),
+                           ("join.stateFormatVersion", "3")):
+            if spark.conf.get(f"{prefix}.{key}", None) is None:
+                spark.conf.set(f"{prefix}.{key}", value)
 
 
 def dedup_movements(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:

@@ -12,7 +12,7 @@ from gondola import jobs
 from gondola.sources.tables import Tables
 from gondola.streaming import alerts
 from gondola.streaming import jobs as streams
-from gondola.streaming.movements import MOVEMENT_SCHEMA, movement_stream
+from gondola.streaming.movements import MOVEMENT_SCHEMA, movement_stream, use_rocksdb
 from tests.compare import assert_same, duck, rows_of
 from tests.conftest import data_dir
 
@@ -58,6 +58,31 @@ def test_headers_count_up_to_the_last_moment(spark, tmp_path):
     assert got == sorted(lines[k] for k in (1, 3, 4, 5))
 
 
+def test_lines_without_key_or_time(spark, tmp_path):
+    """Made up: a missing receipt number or header time matches nothing; a line without a time is never due."""
+    at = dt.datetime(2025, 3, 28, 12)
+    paths = [str(tmp_path / p) for p in ("lines", "headers", "out", "progress")]
+    lines = [(None, 1, at), (1, 1, None), (1, 2, at), (2, 1, None), (3, 1, at), (4, 1, at)]
+    spark.createDataFrame([(*r, 5, 6, "x") for r in lines], alerts.LINE_SCHEMA).write.parquet(paths[0])
+    spark.createDataFrame([(1, at), (1, at), (None, at), (3, None)], alerts.HEADER_SCHEMA).write.parquet(paths[1])
+    alerts.close_streams(spark, paths[0], paths[1], at)
+    alerts.write_orphan_lines(spark, *paths).awaitTermination()
+    assert {tuple(r)[:2] for r in spark.read.parquet(paths[2]).collect()} == {(None, 1), (3, 1), (4, 1)}
+
+
+def test_state_settings_give_way_to_those_of_the_session(spark):
+    keys = [f"spark.sql.streaming.{k}" for k in ("stateStore.providerClass", "stateStore.rocksdb.trackTotalNumberOfRows", "join.stateFormatVersion")]
+    plain, chosen, other = (spark.newSession() for _ in range(3))
+    chosen.conf.set(keys[1], "true")
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    other.conf.set(keys[0], in_memory)
+    for session in (plain, chosen, other):
+        use_rocksdb(session)
+    assert [plain.conf.get(k).rpartition(".")[2] for k in keys] == ["RocksDBStateStoreProvider", "false", "3"]
+    assert [chosen.conf.get(k) for k in keys[1:]] == ["true", "3"]
+    assert [other.conf.get(k, None) for k in keys] == [in_memory, None, None]
+
+
 def _spells(rows):
     """Silent spells by looking at every day of every pair."""
     days, last = defaultdict(set), max((r[3].date() for r in rows), default=None)

@@ -53,10 +53,13 @@ def replace_rows(updates: DataFrame, replaced: DataFrame, path: str, part_col: s
     if not touched:
         return
     current = _read_parts(spark, path, [state["parts"][t] for t in touched if t in state["parts"]], updates.schema)
-    fresh = current.join(replaced.distinct(), replaced.columns, "left_anti").unionByName(updates)
+    kept = current.join(replaced.distinct(), replaced.columns, "left_anti")
     version = f"version-{uuid.uuid4().hex}"
-    (fresh.withColumn("_part", F.col(part_col)).hint("rebalance", "_part")
-     .write.partitionBy("_part").parquet(spark_path(f"{path}/{version}")))
+    # Not as one union: when a stream's batch occurs twice in a plan, Spark finds the cached rows only once
+    # and runs the stateful step again for the other.
+    for rows in (updates, kept):
+        (rows.withColumn("_part", F.col(part_col)).hint("rebalance", "_part")
+         .write.mode("append").partitionBy("_part").parquet(spark_path(f"{path}/{version}")))
     parts = {k: v for k, v in state["parts"].items() if k not in touched}
     parts |= {t: f"{version}/_part={t}" for t in touched if exists(f"{path}/{version}/_part={t}")}
     new_state = f"{path}/_table-{uuid.uuid4().hex}.json"

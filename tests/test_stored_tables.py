@@ -47,3 +47,13 @@ def test_a_stopped_refresh_loses_nothing(spark, tmp_out, monkeypatch, prefix):
     state = tables.table_state(table)
     assert _rows(incremental.refresh_unit_daily_sales(everything, table)) == after
     assert tables.table_state(table) == state
+
+
+def test_rows_without_a_key_are_never_replaced(spark, tmp_out):
+    schema, table = "part int, id int, value int", f"{tmp_out}/table"
+    tables.create_table(table)
+    for rows in ([(1, 1, 1), (1, None, 1), (2, 2, 1), (None, 3, 1)], [(1, 1, 2), (1, None, 2), (None, 3, 2)], []):
+        updates = spark.createDataFrame(rows, schema)
+        tables.replace_rows(updates, updates.select("part", "id"), table, "part")
+    got = {tuple(r) for r in tables.read_table(spark, table, schema).collect()}
+    assert got == {(1, 1, 2), (1, None, 1), (1, None, 2), (2, 2, 1), (None, 3, 1), (None, 3, 2)}

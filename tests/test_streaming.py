@@ -104,6 +104,18 @@ def test_silent_units_equal_those_of_the_whole_table(spark, sf):
     assert rows_of(streams.streaming_silent_units(spark, data_dir(sf)).collect()) == want and want
 
 
+@pytest.mark.parametrize("watch", [alerts.watch_silent_units])
+def test_each_batch_updates_its_state_once(spark, tmp_path, watch):
+    """Made-up sales of six units at one site, each on a day of its own, twice."""
+    start, paths = dt.datetime(2025, 1, 1), [str(tmp_path / p) for p in ("in", "table", "progress")]
+    for _ in range(2):
+        rows = [(k, 1, k, 150, start + dt.timedelta(k), None, None, None, None, start) for k in range(6)]
+        spark.createDataFrame(rows, MOVEMENT_SCHEMA).write.mode("append").parquet(paths[0])
+        query = watch(movement_stream(spark, paths[0]), *paths[1:])
+        query.awaitTermination()
+        assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["stateOperators"]) == 6
+
+
 def test_late_sale_takes_back_an_alert(spark, tmp_path):
     """Made up: four days of sales, a month without, then news from another site, and at last a late row."""
     start, paths = dt.datetime(2025, 1, 1), [str(tmp_path / p) for p in ("in", "table", "progress")]

@@ -52,12 +52,13 @@ def replace_rows(updates: DataFrame, replaced: DataFrame, path: str, part_col: s
     touched = [_NULL_PART if r[0] is None else str(r[0]) for r in replaced.select(part_col).distinct().collect()]
     if not touched:
         return
-    current = _read_parts(spark, path, [state["parts"][t] for t in touched if t in state["parts"]], updates.schema)
-    kept = current.join(replaced.distinct(), replaced.columns, "left_anti")
+    fresh = [updates]
+    if stored := [state["parts"][t] for t in touched if t in state["parts"]]:
+        fresh.append(_read_parts(spark, path, stored, updates.schema).join(replaced, replaced.columns, "left_anti"))
     version = f"version-{uuid.uuid4().hex}"
     # Not as one union: when a stream's batch occurs twice in a plan, Spark finds the cached rows only once
     # and runs the stateful step again for the other.
-    for rows in (updates, kept):
+    for rows in fresh:
         (rows.withColumn("_part", F.col(part_col)).hint("rebalance", "_part")
          .write.mode("append").partitionBy("_part").parquet(spark_path(f"{path}/{version}")))
     parts = {k: v for k, v in state["parts"].items() if k not in touched}

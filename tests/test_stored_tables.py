@@ -57,3 +57,15 @@ def test_rows_without_a_key_are_never_replaced(spark, tmp_out):
         tables.replace_rows(updates, updates.select("part", "id"), table, "part")
     got = {tuple(r) for r in tables.read_table(spark, table, schema).collect()}
     assert got == {(1, 1, 2), (1, None, 1), (1, None, 2), (2, 2, 1), (None, 3, 1), (None, 3, 2)}
+
+
+def test_only_stored_parts_are_joined(spark, tmp_out, monkeypatch):
+    schema, table, read = "part int, id int", f"{tmp_out}/table", []
+    parts = tables._read_parts
+    monkeypatch.setattr(tables, "_read_parts", lambda s, path, folders, schema: read.append(len(folders)) or parts(s, path, folders, schema))
+    tables.create_table(table)
+    for rows in ([(1, 1), (2, 2)], [(3, 3)], [(2, 2), (2, 4), (4, 4)]):
+        updates = spark.createDataFrame(rows, schema)
+        tables.replace_rows(updates, updates, table, "part")
+    assert read == [1]
+    assert sorted(tuple(r) for r in tables.read_table(spark, table, schema).collect()) == [(1, 1), (2, 2), (2, 4), (3, 3), (4, 4)]

@@ -12,7 +12,7 @@ from gondola import jobs
 from gondola.sources.tables import Tables
 from gondola.streaming import alerts
 from gondola.streaming import jobs as streams
-from gondola.streaming.movements import MOVEMENT_SCHEMA, movement_stream, use_rocksdb
+from gondola.streaming.movements import MOVEMENT_SCHEMA, maintain_daily_sales, movement_stream, use_rocksdb
 from tests.compare import assert_same, duck, rows_of
 from tests.conftest import data_dir
 
@@ -104,7 +104,7 @@ def test_silent_units_equal_those_of_the_whole_table(spark, sf):
     assert rows_of(streams.streaming_silent_units(spark, data_dir(sf)).collect()) == want and want
 
 
-@pytest.mark.parametrize("watch", [alerts.watch_silent_units])
+@pytest.mark.parametrize("watch", [alerts.watch_silent_units, maintain_daily_sales])
 def test_each_batch_updates_its_state_once(spark, tmp_path, watch):
     """Made-up sales of six units at one site, each on a day of its own, twice."""
     start, paths = dt.datetime(2025, 1, 1), [str(tmp_path / p) for p in ("in", "table", "progress")]
